@@ -87,7 +87,7 @@ def number_text(v: Column, name: str) -> Column:
 def lenient_double(v: Column, name: str) -> Column:
     """A JSON number or a decimal string as a double ('NaN' gives NaN);
     null when absent, null, empty or otherwise not numeric."""
-    return F.try_cast(number_text(v, name), "double")
+    return number_text(v, name).try_cast("double")
 
 
 def lenient_decimal(v: Column, name: str) -> Column:
@@ -97,7 +97,7 @@ def lenient_decimal(v: Column, name: str) -> Column:
     kind = kind_of(value)
     exact = F.try_variant_get(value, "$", "decimal(38,18)")
     text = F.try_variant_get(value, "$", "string")
-    from_text = F.try_cast(text, "decimal(38,18)")
+    from_text = text.try_cast("decimal(38,18)")
     return (
         F.when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), from_text))
         .when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), exact)
