@@ -182,3 +182,147 @@ def trade_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     all_stages = spark.createDataFrame([(n,) for n in names], "stage string")
     filled = all_stages.join(counts, "stage", "left").fillna(0, ["frames"])
     return filled.unionByName(total.fillna(0, ["frames"])).select("stage", F.col("frames").cast("long"))
+
+
+def _record_columns(kind: str):
+    fields = schemas.TRADE_RECORD.fieldNames() if kind == "trade" else schemas.BOOK_RECORD.fieldNames()
+    build = fr.trade_fields if kind == "trade" else fr.book_fields
+    return fields, build
+
+
+def route_frames(classified: DataFrame, kind: str, topic: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """Classified frames of one kind as sink rows: accepted frames become
+    (topic, key, value) records, rejected ones keep their text and reason.
+    ``route`` is 'published' or 'quarantined'."""
+    fields, build = _record_columns(kind)
+    rec = F.struct(*build(vendor))
+    value = F.to_json(rec, {"ignoreNullFields": "false"}).cast("binary")
+    return classified.select(
+        "frame_id", "recv_ts",
+        F.when(F.col("accepted"), F.lit("published")).otherwise(F.lit("quarantined")).alias("route"),
+        F.lit(topic).alias("topic"),
+        F.when(F.col("accepted"), F.nullif(rec["symbol"], F.lit("")).cast("binary")).alias("key"),
+        F.when(F.col("accepted"), value).alias("value"),
+        F.when(~F.col("accepted"), F.col("raw")).alias("raw"),
+        "reject_reason",
+    )
+
+
+def decode_published(published: DataFrame, kind: str) -> DataFrame:
+    """Published sink rows with their record fields read back from value."""
+    fields, _ = _record_columns(kind)
+    schema = schemas.TRADE_RECORD if kind == "trade" else schemas.BOOK_RECORD
+    v = F.try_parse_json(F.col("value").cast("string"))
+    typed = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+             for f in schema.fields]
+    return published.select("frame_id", "topic", "key", *typed)
+
+
+def ingest_frames(spark: SparkSession, base_dir: str, kind: str, topic: str,
+                  out_dir: str = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """Whole feed job for one frame kind: read frames with the declared
+    schema, decode and normalize, publish records keyed by symbol and
+    quarantine rejected frames, in one pass over the frames.  The output is
+    overwritten as a whole, so a rerun after a stop neither loses nor
+    repeats a frame.  Returns the published records read back."""
+    from tickflow.plans.runtime import new_run_dir
+    out_dir = out_dir or new_run_dir(spark, f"ingest-{kind}")
+    classified = fr.classify(fr.captured_frames(read_frame_log(spark, base_dir), kind))
+    routed = route_frames(classified, kind, topic, vendor).dropDuplicates(["frame_id"])
+    routed.write.mode("overwrite").partitionBy("route", "topic").parquet(out_dir)
+    published = spark.read.parquet(out_dir).where(F.col("route") == "published")
+    return decode_published(published, kind)
+
+
+def ingest_trade_frames(spark: SparkSession, base_dir: str, topic: str = None) -> DataFrame:
+    """Trade feed job: frames in, trade records published, rejects quarantined."""
+    from tickflow.config import TRADE_TOPIC
+    return ingest_frames(spark, base_dir, "trade", topic or TRADE_TOPIC)
+
+
+def ingest_book_frames(spark: SparkSession, base_dir: str, topic: str = None) -> DataFrame:
+    """Quote feed job: frames in, best bid/ask records published, rejects
+    quarantined."""
+    from tickflow.config import BOOK_TOPIC
+    return ingest_frames(spark, base_dir, "book", topic or BOOK_TOPIC)
+
+
+def publish_records(encoded: DataFrame, out_dir: str = None, kafka_options: dict = None) -> None:
+    """Write (topic, key, value) records once each: to Kafka when
+    ``kafka_options`` (such as kafka.bootstrap.servers) are given, else to a
+    folder partitioned by topic."""
+    rows = encoded.select("topic", "key", "value")
+    if kafka_options:
+        rows.write.format("kafka").options(**kafka_options).save()
+    else:
+        rows.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+
+
+def publish_topic_records(spark: SparkSession, base_dir: str, trade_topic: str = None,
+                          book_topic: str = None) -> DataFrame:
+    """Publish the encoded records offline to a topic-partitioned folder and
+    report per topic what reads back: records, null keys, distinct keys."""
+    from tickflow.config import BOOK_TOPIC, TRADE_TOPIC
+    from tickflow.plans.runtime import new_run_dir
+    log = read_frame_log(spark, base_dir)
+    trades = records.encode_trades(fr.normalize_trade_frames(log), trade_topic or TRADE_TOPIC)
+    quotes = records.encode_book(fr.normalize_book_frames(log), book_topic or BOOK_TOPIC)
+    cols = ["frame_id", "topic", "key", "value"]
+    encoded = trades.select(*cols).unionByName(quotes.select(*cols)).dropDuplicates(["frame_id"])
+    out_dir = new_run_dir(spark, "publish")
+    publish_records(encoded, out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_distinct("key").alias("distinct_keys"))
+
+
+# DuckDB statements of what some of these jobs return, over the datasets
+# registered as views under their names; the tests compare the jobs with them.
+
+READ_FRAME_LOG_SQL = """
+SELECT DISTINCT frame_id, vendor, kind, shard, seq, recv_ts, wait_s, status, raw
+FROM frame_log
+"""
+
+WAIT_HISTOGRAM_SQL = """
+WITH obs AS (
+  SELECT DISTINCT frame_id, vendor, shard, wait_s FROM frame_log
+  WHERE status = 'frame' AND wait_s IS NOT NULL
+), bounds(le) AS (
+  VALUES (0.01::DOUBLE), (0.05), (0.1), (0.5), (1.0), (5.0), (10.0), ('Infinity'::DOUBLE)
+)
+SELECT o.vendor, o.shard, b.le,
+       count(*) FILTER (WHERE o.wait_s <= b.le) AS bucket_count,
+       sum(o.wait_s) AS wait_sum, count(*) AS wait_count
+FROM obs o CROSS JOIN bounds b
+GROUP BY o.vendor, o.shard, b.le
+"""
+
+FRAME_SEQ_GAPS_SQL = """
+WITH s AS (
+  SELECT DISTINCT vendor, shard, seq FROM frame_log WHERE seq IS NOT NULL
+), n AS (
+  SELECT vendor, shard, seq AS after_seq,
+         lead(seq) OVER (PARTITION BY vendor, shard ORDER BY seq) AS next_seq
+  FROM s
+)
+SELECT vendor, shard, after_seq, next_seq, next_seq - after_seq - 1 AS missing
+FROM n WHERE next_seq > after_seq + 1
+"""
+
+SHARD_OUTAGES_SQL = """
+WITH f AS (
+  SELECT DISTINCT frame_id, vendor, shard, seq, recv_ts, status FROM frame_log
+), d AS (
+  SELECT f.frame_id, f.vendor, f.shard, f.recv_ts AS down_ts,
+         (SELECT arg_min(u.recv_ts, u.seq) FROM f u
+          WHERE u.status = 'frame' AND u.vendor = f.vendor AND u.shard = f.shard
+            AND u.seq > f.seq) AS up_ts
+  FROM f WHERE f.status = 'disconnect'
+)
+SELECT frame_id, vendor, shard, down_ts, up_ts,
+       (epoch_us(up_ts) - epoch_us(down_ts)) / 1e6 AS down_s
+FROM d
+"""

@@ -96,3 +96,43 @@ def seed_vendor_dimension(spark: SparkSession, base_dir: str, table_dir: str = N
     insert_missing(spark, table_dir, spark.createDataFrame([(DEFAULT_VENDOR,)], schemas.VENDORS_TABLE),
                    "vendor", schemas.VENDORS_TABLE)
     return insert_missing(spark, table_dir, seen, "vendor", schemas.VENDORS_TABLE)
+
+
+# DuckDB statements of what some of these jobs return, over the datasets
+# registered as views under their names; the tests compare the jobs with them.
+
+SELECT_TRADING_UNIVERSE_SQL = """
+WITH e AS (SELECT snapshot_id, unnest(symbols) AS s FROM exchange_listings),
+k AS (
+  SELECT DISTINCT snapshot_id, s.symbol AS symbol FROM e
+  WHERE s.status = 'TRADING' AND s.quoteAsset = 'USDT' AND s.symbol IS NOT NULL
+    AND NOT regexp_matches(s.symbol, '(UP|DOWN)$')
+), r AS (
+  SELECT snapshot_id, row_number() OVER (PARTITION BY snapshot_id ORDER BY symbol) AS rank, symbol
+  FROM k
+)
+SELECT snapshot_id, rank::INTEGER AS rank, symbol FROM r WHERE rank <= 100
+"""
+
+LISTING_STATUS_CHANGES_SQL = """
+WITH e AS (
+  SELECT snapshot_id, unnest(symbols) AS s, unnest(generate_series(1, len(symbols))) AS pos
+  FROM exchange_listings
+), st AS (
+  SELECT snapshot_id, s.symbol AS symbol, arg_min_null(s.status, pos) AS status
+  FROM e WHERE s.symbol IS NOT NULL GROUP BY snapshot_id, s.symbol
+), o AS (
+  SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY fetched_ts, snapshot_id) AS prev_id
+  FROM exchange_listings
+), new AS (
+  SELECT o.snapshot_id, st.symbol, st.status FROM o JOIN st USING (snapshot_id)
+  WHERE o.prev_id IS NOT NULL
+), old AS (
+  SELECT o.snapshot_id, st.symbol, st.status FROM o JOIN st ON st.snapshot_id = o.prev_id
+)
+SELECT coalesce(new.snapshot_id, old.snapshot_id) AS snapshot_id,
+       coalesce(new.symbol, old.symbol) AS symbol,
+       old.status AS old_status, new.status AS new_status
+FROM new FULL OUTER JOIN old ON new.snapshot_id = old.snapshot_id AND new.symbol = old.symbol
+WHERE old.status IS DISTINCT FROM new.status
+"""

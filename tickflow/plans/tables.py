@@ -125,17 +125,17 @@ def refresh_bars(spark: SparkSession, tables: MarketTables, touched: DataFrame)
                             "bar_date", ["symbol", "bucket_minute"])
 
 
-def latest_snapshot_path(spark: SparkSession, tables: MarketTables):
-    versions = storage.partition_dates(spark, tables.snapshots, "version")
-    if not versions:
-        return None
-    return os.path.join(tables.snapshots, f"version={max(versions, key=int)}")
+def snapshot_versions(spark: SparkSession, tables: MarketTables) -> list:
+    return sorted(int(v) for v in storage.partition_dates(spark, tables.snapshots, "version"))
 
 
-def read_snapshot(spark: SparkSession, tables: MarketTables) -> DataFrame:
-    path = latest_snapshot_path(spark, tables)
-    if path is None:
+def read_snapshot(spark: SparkSession, tables: MarketTables, below: int = None) -> DataFrame:
+    """The newest snapshot version (the newest below ``below`` when given);
+    empty when there is none."""
+    versions = [v for v in snapshot_versions(spark, tables) if below is None or v < below]
+    if not versions:
         return spark.createDataFrame([], schemas.LATEST_TABLE)
+    path = os.path.join(tables.snapshots, f"version={versions[-1]}")
     return spark.read.schema(schemas.LATEST_TABLE).parquet(path)
 
 
@@ -179,10 +179,12 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
         storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
                                 quality.BOOK_KEY, "event_date", ["symbol", "event_ts"])
         if snapshot:
-            current = latest_snapshot_path(spark, tables)
-            nxt = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-            merged = merge_snapshot(read_snapshot(spark, tables), valid, clock)
-            write_snapshot(spark, tables, merged, nxt if version is None else version)
+            # A retried batch rewrites its own version from the one before it.
+            if version is None:
+                versions = snapshot_versions(spark, tables)
+                version = versions[-1] + 1 if versions else 0
+            merged = merge_snapshot(read_snapshot(spark, tables, below=version), valid, clock)
+            write_snapshot(spark, tables, merged, version)
 
 
 def read_trades(spark: SparkSession, tables: MarketTables) -> DataFrame:

@@ -136,3 +136,23 @@ def recent_quotes_window(spark: SparkSession, base_dir: str, start="2026-02-05T1
     return market.newest_first(quotes, "update_id").select(
         "vendor", "symbol", "rank", "update_id", "event_ts", "bid_price", "bid_qty",
         "ask_price", "ask_qty")
+
+
+def approx_trade_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, p90 and p99 of trade size per symbol; the rank
+    error is at most 1/accuracy of the symbol's trade count, and the sketch
+    merges map-side, so a busy symbol is not gathered in one task."""
+    q = F.percentile_approx(F.col("qty").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return valid_trades(spark, base_dir).groupBy("vendor", "symbol").agg(
+        F.count(F.lit(1)).alias("trades"), q.alias("_q")).select(
+        "vendor", "symbol", "trades", F.col("_q")[0].alias("qty_p50"),
+        F.col("_q")[1].alias("qty_p90"), F.col("_q")[2].alias("qty_p99"))
+
+
+def approx_distinct_trade_ids(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct trade ids per symbol and UTC day (HyperLogLog++
+    with relative standard deviation ``rsd``)."""
+    from tickflow.functions.time import utc_date
+    return (valid_trades(spark, base_dir).withColumn("trade_date", utc_date(F.col("event_ts")))
+            .groupBy("vendor", "symbol", "trade_date")
+            .agg(F.approx_count_distinct("trade_id", rsd).cast("double").alias("est_trade_ids")))

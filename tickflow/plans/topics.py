@@ -79,3 +79,25 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return (decoded.unionByName(trades).unionByName(quotes)
             .where(F.col("reason").isNotNull())
             .groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
+# DuckDB statements of what some of these jobs return, over the datasets
+# registered as views under their names; the tests compare the jobs with them.
+
+TOPIC_SYMBOL_COUNTS_SQL = """
+SELECT topic, key, count(*) AS records FROM topic_log GROUP BY topic, key
+"""
+
+DUPLICATE_RECORD_COUNTS_SQL = """
+SELECT topic, key, count(*) AS records, count(DISTINCT value) AS distinct_values,
+       count(*) - count(DISTINCT value) AS repeats
+FROM topic_log GROUP BY topic, key
+HAVING count(*) - count(DISTINCT value) > 0
+"""
+
+HEAVY_HITTER_SYMBOLS_SQL = """
+WITH c AS (SELECT topic, key, count(*) AS records FROM topic_log GROUP BY topic, key),
+     t AS (SELECT topic, sum(records) AS total FROM c GROUP BY topic)
+SELECT c.topic, c.key, c.records::DOUBLE AS est_records
+FROM c JOIN t USING (topic) WHERE c.records >= 0.05 * t.total
+"""

@@ -91,3 +91,15 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def read_kafka_topics(spark: SparkSession, options: dict, streaming: bool = False) -> DataFrame:
+    """Topic rows from Kafka in the topic-log shape.  ``options`` are Kafka
+    source options such as kafka.bootstrap.servers, subscribe and
+    startingOffsets ('earliest' to replay).  Needs the Kafka connector on the
+    cluster's class path."""
+    reader = spark.readStream if streaming else spark.read
+    raw = reader.format("kafka").options(**options).load()
+    return raw.select(
+        "topic", raw["partition"].alias("log_partition"), raw["offset"].alias("log_offset"),
+        raw["timestamp"].alias("log_ts"), "key", "value")
