@@ -34,11 +34,16 @@ def captured_frames(frames: DataFrame, kind: str = None) -> DataFrame:
 def decode(frames: DataFrame) -> DataFrame:
     """Add ``message`` (variant of raw, null when not JSON), ``payload``
     (the value under 'data' when present, else the message) and
-    ``outcome``: 'bad_json', 'bad_payload' or 'ok'."""
+    ``outcome``: 'bad_json', 'bad_payload' or 'ok'.
+
+    The text is parsed exactly once per row: the parsed columns come out of
+    a one-row generator, which filters and projections above are not
+    rewritten through, so later predicates read the parsed value instead of
+    re-parsing the text."""
     message = J.parse(F.col("raw"))
+    parsed = frames.select("*", F.inline(F.array(F.struct(message.alias("message")))))
     return (
-        frames.withColumn("message", message)
-        .withColumn("payload", J.unwrap(F.col("message")))
+        parsed.withColumn("payload", J.unwrap(F.col("message")))
         .withColumn(
             "outcome",
             F.when(F.col("message").isNull(), F.lit("bad_json"))

@@ -41,15 +41,14 @@ def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,
     ``decodable`` is true when the value is UTF-8 JSON text of an object.
     Fields are read by exact name; those of the other record kind are null.
     """
-    text = F.when(F.col("value").isNotNull(), F.col("value").cast("string"))
-    v = J.parse(F.when(F.is_valid_utf8(F.col("value")), text))
+    v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
     decodable = J.is_object(F.col("v"))
     is_trade = (F.col("topic") == trade_topic) & F.col("decodable")
     is_book = (F.col("topic") == book_topic) & F.col("decodable")
     both = F.col("decodable") & ((F.col("topic") == trade_topic) | (F.col("topic") == book_topic))
     rv = F.col("v")
     return (
-        log.withColumn("v", v)
+        parsed_values(log, v)
         .withColumn("decodable", decodable)
         .select(
             "topic",
@@ -74,14 +73,18 @@ def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,
     )
 
 
+def parsed_values(log: DataFrame, v=None) -> DataFrame:
+    """Add ``v``, the variant of each record value (null when the value is
+    not UTF-8 JSON).  The value is parsed once per row: ``v`` comes out of a
+    one-row generator, which later filters are not rewritten through."""
+    if v is None:
+        v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
+    return log.select("*", F.inline(F.array(F.struct(v.alias("v")))))
+
+
 def _decoded_topic(log: DataFrame, topic: str) -> DataFrame:
     """Decodable rows of one topic with their variant value."""
-    text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    return (
-        log.where(F.col("topic") == topic)
-        .withColumn("v", J.parse(text))
-        .where(J.is_object(F.col("v")))
-    )
+    return parsed_values(log.where(F.col("topic") == topic)).where(J.is_object(F.col("v")))
 
 
 def _event_columns(v):

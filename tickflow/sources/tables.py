@@ -40,12 +40,24 @@ def read_dataset(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the session's parallelism when the scan
+    yields fewer splits than that.  JSON decoding is CPU-bound, and a log
+    stored as a few large row groups would otherwise decode on a few cores;
+    a large log already has many more splits than cores and is left as is."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_frame_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_dataset(spark, base_dir, "frame_log")
+    return spread(read_dataset(spark, base_dir, "frame_log"))
 
 
 def read_topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_dataset(spark, base_dir, "topic_log")
+    return spread(read_dataset(spark, base_dir, "topic_log"))
 
 
 def read_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
