@@ -119,3 +119,68 @@ def latest(quotes):
             out[k] = r
     return {k: (r["event_ts"], r["update_id"], r["bid_price"], r["bid_qty"], r["ask_price"], r["ask_qty"])
             for k, r in out.items()}
+
+
+DECIMAL_TEXT = __import__("re").compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def distinct_frames(base):
+    seen = {}
+    for r in load(base, "frame_log"):
+        seen.setdefault(r["frame_id"], r)
+    return list(seen.values())
+
+
+def classify_frame(r):
+    """(reject reason or None, payload) of a captured frame."""
+    try:
+        m = json.loads(r["raw"])
+    except ValueError:
+        return "bad_json", None
+    p = m["data"] if isinstance(m, dict) and "data" in m else m
+    if not isinstance(p, dict):
+        return "bad_payload", p
+    for k in (["p", "q"] if r["kind"] == "trade" else ["b", "B", "a", "A"]):
+        v = p.get(k)
+        if v is None or isinstance(v, bool):
+            return "bad_number", p
+        if isinstance(v, (int, float)):
+            continue
+        if isinstance(v, str) and (DECIMAL_TEXT.fullmatch(v) or v == "NaN"):
+            continue
+        return "bad_number", p
+    return None, p
+
+
+def event_delays(base):
+    """(kind, shard) -> delays in ms of accepted frames with event time > 0."""
+    out = {}
+    for r in distinct_frames(base):
+        if r["status"] != "frame":
+            continue
+        reason, p = classify_frame(r)
+        if reason:
+            continue
+        e = p.get("E")
+        e = e if isinstance(e, int) and not isinstance(e, bool) else (int(e) if isinstance(e, float) else None)
+        if e is None or e <= 0:
+            continue
+        recv_ms = (r["recv_ts"].replace(tzinfo=None) - EPOCH) // timedelta(milliseconds=1)
+        out.setdefault((r["kind"], r["shard"]), []).append(recv_ms - e)
+    return out
+
+
+def running_counts(base, every=50):
+    per_topic = {}
+    for r in load(base, "topic_log"):
+        per_topic.setdefault(r["topic"], []).append(r)
+    out = {}
+    for topic, rows in per_topic.items():
+        rows.sort(key=lambda r: (r["log_ts"], r["log_partition"], r["log_offset"]))
+        seen = {}
+        for n, r in enumerate(rows, 1):
+            seen[r["key"]] = seen.get(r["key"], 0) + 1
+            if n % every == 0:
+                for key, c in seen.items():
+                    out[(topic, n, key)] = c
+    return out
