@@ -55,12 +55,12 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
 
 
 def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool = False,
-                         max_files_per_trigger: int = 0) -> DataFrame:
+                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Continuous ingestion: frames stream in, are decoded and normalized,
     published to the trade topic and, when enabled, the quote topic, and
     rejected frames are quarantined.  A frame repeated in a later
     micro-batch is published once."""
-    run = new_run_dir(spark, "ingest-stream")
+    run = run_dir or new_run_dir(spark, "ingest-stream")
     journal, sink = os.path.join(run, "journal"), os.path.join(run, "topics")
     kinds = [("trade", TRADE_TOPIC)] + ([("book", BOOK_TOPIC)] if enable_book else [])
 
@@ -83,10 +83,11 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
         "frame_id", "topic", "key", "value")
 
 
-def stream_reject_counts(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 0) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, base_dir: str,
+                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Running count of quarantined frames per kind, connection and reason.
     Rejected frames with their text stay in the journal as the quarantine."""
-    run = new_run_dir(spark, "rejects-stream")
+    run = run_dir or new_run_dir(spark, "rejects-stream")
     journal = os.path.join(run, "journal")
     stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger)
     run_to_end(lambda: stream.writeStream.foreachBatch(
@@ -99,11 +100,11 @@ def stream_reject_counts(spark: SparkSession, base_dir: str, max_files_per_trigg
 
 
 def stream_shard_rates(spark: SparkSession, base_dir: str, width_seconds: int = RATE_WINDOW_SECONDS,
-                       max_files_per_trigger: int = 0) -> DataFrame:
+                       max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Per-connection rates over fixed windows, updated every micro-batch:
     each batch re-emits the windows its new frames touch, computed from the
     frame journal, so late frames are never dropped."""
-    run = new_run_dir(spark, "rates-stream")
+    run = run_dir or new_run_dir(spark, "rates-stream")
     journal, emitted = os.path.join(run, "journal"), os.path.join(run, "rates")
     width_us = width_seconds * MICROS_PER_SECOND
 
@@ -134,10 +135,11 @@ def stream_shard_rates(spark: SparkSession, base_dir: str, width_seconds: int =
 # -------------------------------------------------------------- topic log
 
 def tail_topic_records(spark: SparkSession, base_dir: str, from_ts="2026-02-06T00:00:00Z",
-                       topics=(TRADE_TOPIC, BOOK_TOPIC), max_files_per_trigger: int = 0) -> DataFrame:
+                       topics=(TRADE_TOPIC, BOOK_TOPIC),
+                       max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Follow the topic log from ``from_ts``, decoding the selected topics
     into a file sink; the sink's commit log makes each record appear once."""
-    run = new_run_dir(spark, "tail")
+    run = run_dir or new_run_dir(spark, "tail")
     sink = os.path.join(run, "records")
     log = stream_dataset(spark, base_dir, "topic_log", max_files_per_trigger)
     selected = log.where(F.col("topic").isin(list(topics)) & (F.col("log_ts") >= utc_ts(from_ts)))
@@ -146,11 +148,12 @@ def tail_topic_records(spark: SparkSession, base_dir: str, from_ts="2026-02-06T0
     return spark.read.schema(decoded.schema).parquet(sink)
 
 
-def stream_symbol_counts(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 0) -> DataFrame:
+def stream_symbol_counts(spark: SparkSession, base_dir: str,
+                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Live message count per topic and key: a streaming aggregate in update
     mode whose changed counts are appended per trigger to a change log; the
     current count of a key is its latest logged value."""
-    run = new_run_dir(spark, "counts-stream")
+    run = run_dir or new_run_dir(spark, "counts-stream")
     changes = os.path.join(run, "changes")
     log = stream_dataset(spark, base_dir, "topic_log", max_files_per_trigger)
     counts = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
@@ -167,8 +170,9 @@ def stream_symbol_counts(spark: SparkSession, base_dir: str, max_files_per_trigg
 
 
 def _load_stream(spark: SparkSession, base_dir: str, label: str, trades: bool, quotes: bool,
-                 bars: bool, snapshot: bool, max_files_per_trigger: int):
-    tables = tb.new_tables(spark, label)
+                 bars: bool, snapshot: bool, max_files_per_trigger: int, run_dir: str = None):
+    prepare_writes(spark)
+    tables = tb.MarketTables(run_dir) if run_dir else tb.new_tables(spark, label)
     symbols = read_symbols(spark, base_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -180,34 +184,40 @@ def _load_stream(spark: SparkSession, base_dir: str, label: str, trades: bool, q
     return tables
 
 
-def stream_market_tables(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 0) -> DataFrame:
+def stream_market_tables(spark: SparkSession, base_dir: str,
+                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Continuous loader of the raw tables, bars and snapshot from the topic
     log; returns the stored bars."""
-    tables = _load_stream(spark, base_dir, "market-stream", True, True, True, True, max_files_per_trigger)
+    tables = _load_stream(spark, base_dir, "market-stream", True, True, True, True, max_files_per_trigger,
+                          run_dir)
     return tb.read_bars(spark, tables)
 
 
-def stream_dedup_ticks(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 0) -> DataFrame:
+def stream_dedup_ticks(spark: SparkSession, base_dir: str,
+                       max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Streaming de-duplication of valid trades on the table key; the stored
     table is the set of seen keys."""
-    tables = _load_stream(spark, base_dir, "dedup-stream", True, False, False, False, max_files_per_trigger)
+    tables = _load_stream(spark, base_dir, "dedup-stream", True, False, False, False, max_files_per_trigger,
+                          run_dir)
     return tb.read_trades(spark, tables).drop("ingest_ts")
 
 
-def stream_latest_quotes(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 0) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, base_dir: str,
+                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """Latest best bid and ask per vendor and symbol kept current from the
     quote stream; an older late quote never replaces a newer one."""
-    tables = _load_stream(spark, base_dir, "latest-stream", False, True, False, True, max_files_per_trigger)
+    tables = _load_stream(spark, base_dir, "latest-stream", False, True, False, True, max_files_per_trigger,
+                          run_dir)
     return tb.read_snapshot(spark, tables).select(
         "vendor", "symbol", "event_ts", "update_id", "bid_price", "bid_qty", "ask_price", "ask_qty")
 
 
 def stream_minute_bars(spark: SparkSession, base_dir: str, lateness: str = "2 minutes",
-                       max_files_per_trigger: int = 0) -> DataFrame:
+                       max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
     """One-minute bars emitted once their minute closes under a lateness
     bound (append mode).  Duplicate trades count once; trades behind the
     watermark are left to the table loader, which has no watermark."""
-    run = new_run_dir(spark, "bars-stream")
+    run = run_dir or new_run_dir(spark, "bars-stream")
     sink = os.path.join(run, "bars")
     log = stream_dataset(spark, base_dir, "topic_log", max_files_per_trigger)
     trades = quality.valid_trades(records.conform_trade_ticks(log, load_clock()), read_symbols(spark, base_dir))
