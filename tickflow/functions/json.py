@@ -5,7 +5,7 @@ exact, case-sensitive path, which keeps ``b`` and ``B`` apart without touching
 ``spark.sql.caseSensitive``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number spelled as text: optional sign, digits with an optional
@@ -34,7 +34,9 @@ def kind_of(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind_of(v).startswith("OBJECT<"), F.lit(False))
+    """True when the variant is a JSON object.  A cast to a map of variants
+    looks at the top level only, unlike a schema of the whole value."""
+    return v.try_cast("map<string,variant>").isNotNull()
 
 
 def is_json_null(v: Column) -> Column:
@@ -125,3 +127,15 @@ def truthy(v: Column, name: str) -> Column:
 def object_keys(v: Column) -> Column:
     """Code-point sorted top-level keys of an object variant, else null."""
     return F.when(is_object(v), F.array_sort(F.json_object_keys(F.to_json(v))))
+
+
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, computed once per row.
+
+    The values come out of a one-row generator.  The optimizer neither
+    pushes filters nor merges projections through a generator's output, so
+    later expressions read the computed value instead of re-evaluating a
+    costly expression (a JSON parse, a payload lookup) at every reference.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

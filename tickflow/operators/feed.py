@@ -85,18 +85,24 @@ def _ceil_rank(percent: int, n: Column) -> Column:
 
 def delay_stats(delays: DataFrame, group=("kind", "shard"), percents=(50, 99)) -> DataFrame:
     """Count, extremes, mean and exact percentiles of ``delay_ms`` per group.
-    pX is the smallest delay d with at least X% of the delays <= d."""
+    pX is the smallest delay d with at least X% of the delays <= d.
+
+    Every statistic derives from one count per (group, delay), so the frames
+    are decoded once and equal delays collapse before the shuffle."""
     group = list(group)
-    basic = delays.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("frames"), F.min("delay_ms").alias("min_ms"),
-        F.max("delay_ms").alias("max_ms"), F.avg("delay_ms").alias("mean_ms"))
+    counted = delays.groupBy(*group, "delay_ms").agg(F.count(F.lit(1)).alias("_n"))
+    basic = counted.groupBy(*group).agg(
+        F.sum("_n").alias("frames"), F.min("delay_ms").alias("min_ms"),
+        F.max("delay_ms").alias("max_ms"),
+        (F.sum(F.col("delay_ms").cast("double") * F.col("_n")) / F.sum("_n")).alias("mean_ms"))
     targets = basic.select(*group, F.explode(F.array(*[
         F.struct(F.lit(f"p{p}_ms").alias("name"), _ceil_rank(p, F.col("frames")).alias("target"))
         for p in percents])).alias("t")).select(*group, "t.name", "t.target")
-    picked = sequences.select_ranks(delays.select(*group, "delay_ms"), group, "delay_ms", targets)
+    picked = sequences.select_ranks(counted, group, "delay_ms", targets, counts="_n")
     wide = picked.groupBy(*group).pivot("name", [f"p{p}_ms" for p in percents]).agg(F.first("value"))
     return basic.join(wide, group).select(
-        *group, "frames", "min_ms", *[f"p{p}_ms" for p in percents], "max_ms", "mean_ms")
+        *group, F.col("frames").cast("long").alias("frames"), "min_ms",
+        *[f"p{p}_ms" for p in percents], "max_ms", "mean_ms")
 
 
 def event_delays(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Each frame is parsed once into a variant column; the normalizers then read
 fields by exact key, so ``b`` (bid price) and ``B`` (bid size) stay apart.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,13 @@ def decode(frames: DataFrame) -> DataFrame:
     a one-row generator, which filters and projections above are not
     rewritten through, so later predicates read the parsed value instead of
     re-parsing the text."""
-    message = J.parse(F.col("raw"))
-    parsed = frames.select("*", F.inline(F.array(F.struct(message.alias("message")))))
-    return (
-        parsed.withColumn("payload", J.unwrap(F.col("message")))
-        .withColumn(
-            "outcome",
-            F.when(F.col("message").isNull(), F.lit("bad_json"))
-            .when(~J.is_object(F.col("payload")), F.lit("bad_payload"))
-            .otherwise(F.lit("ok")),
-        )
+    parsed = J.materialize(frames, message=J.parse(F.col("raw")))
+    unwrapped = J.materialize(parsed, payload=J.unwrap(F.col("message")))
+    return J.materialize(
+        unwrapped,
+        outcome=F.when(F.col("message").isNull(), F.lit("bad_json"))
+        .when(~J.is_object(F.col("payload")), F.lit("bad_payload"))
+        .otherwise(F.lit("ok")),
     )
 
 
@@ -64,7 +63,11 @@ def unwrap_frame_payloads(frames: DataFrame) -> DataFrame:
     )
 
 
-def _numbers_ok(kind: Column) -> Column:
+@lru_cache(maxsize=None)
+def _numbers_ok() -> Column:
+    """Whether the payload holds every number its frame kind needs.
+    Expressions are immutable, so each is built once per process."""
+    kind = F.col("kind")
     p = F.col("payload")
     trade_ok = F.lit(True)
     for key in TRADE_NUMBERS.values():
@@ -75,15 +78,19 @@ def _numbers_ok(kind: Column) -> Column:
     return F.when(kind == "trade", trade_ok).when(kind == "book", book_ok).otherwise(F.lit(False))
 
 
+@lru_cache(maxsize=None)
+def _reject_reason() -> Column:
+    return (
+        F.when(F.col("outcome") != "ok", F.col("outcome"))
+        .when(~_numbers_ok(), F.lit("bad_number"))
+    )
+
+
 def classify(frames: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (first of bad_json, bad_payload, bad_number;
     null when accepted) and ``accepted`` to decoded frames."""
     decoded = decode(frames)
-    reason = (
-        F.when(F.col("outcome") != "ok", F.col("outcome"))
-        .when(~_numbers_ok(F.col("kind")), F.lit("bad_number"))
-    )
-    return decoded.withColumn("reject_reason", reason).withColumn(
+    return J.materialize(decoded, reject_reason=_reject_reason()).withColumn(
         "accepted", F.col("reject_reason").isNull()
     )
 
@@ -102,8 +109,27 @@ def quarantined_frames(classified: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=None)
+def _trade_fields(vendor: str) -> tuple:
+    return tuple(_build_trade_fields(vendor))
+
+
+@lru_cache(maxsize=None)
+def _book_fields(vendor: str) -> tuple:
+    return tuple(_build_book_fields(vendor))
+
+
 def trade_fields(vendor: str = DEFAULT_VENDOR) -> list:
     """Record columns of an accepted trade frame, from ``payload``."""
+    return list(_trade_fields(vendor))
+
+
+def book_fields(vendor: str = DEFAULT_VENDOR) -> list:
+    """Record columns of an accepted book frame, from ``payload``."""
+    return list(_book_fields(vendor))
+
+
+def _build_trade_fields(vendor: str) -> list:
     p = F.col("payload")
     return [
         F.lit(vendor).alias("vendor"),
@@ -116,8 +142,7 @@ def trade_fields(vendor: str = DEFAULT_VENDOR) -> list:
     ]
 
 
-def book_fields(vendor: str = DEFAULT_VENDOR) -> list:
-    """Record columns of an accepted book frame, from ``payload``."""
+def _build_book_fields(vendor: str) -> list:
     p = F.col("payload")
     return [
         F.lit(vendor).alias("vendor"),

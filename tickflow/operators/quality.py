@@ -6,6 +6,8 @@ Checks run before de-duplication, so an invalid row cannot displace a valid
 one of the same key.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ def _violations(not_null: list, checks: list):
     return F.array_sort(F.array_compact(F.array(*flags)))
 
 
+@lru_cache(maxsize=None)
 def trade_violations():
     return _violations(TRADE_NOT_NULL, [
         ("chk_trades_price_positive", F.col("price") > 0),
@@ -39,6 +42,7 @@ def trade_violations():
     ])
 
 
+@lru_cache(maxsize=None)
 def book_violations():
     return _violations(BOOK_NOT_NULL, [
         ("chk_book_bid_positive", (F.col("bid_price") > 0) & (F.col("bid_qty") >= 0)),

@@ -1,6 +1,8 @@
 """Topic records: encoding normalized records into (topic, key, value) rows,
 replaying them into typed fields, and conforming them to table rows."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,12 @@ def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,
     Fields are read by exact name; those of the other record kind are null.
     """
     v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
-    decodable = J.is_object(F.col("v"))
     is_trade = (F.col("topic") == trade_topic) & F.col("decodable")
     is_book = (F.col("topic") == book_topic) & F.col("decodable")
     both = F.col("decodable") & ((F.col("topic") == trade_topic) | (F.col("topic") == book_topic))
     rv = F.col("v")
     return (
-        parsed_values(log, v)
-        .withColumn("decodable", decodable)
+        J.materialize(parsed_values(log, v), decodable=J.is_object(F.col("v")))
         .select(
             "topic",
             "log_partition",
@@ -79,7 +79,7 @@ def parsed_values(log: DataFrame, v=None) -> DataFrame:
     one-row generator, which later filters are not rewritten through."""
     if v is None:
         v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
-    return log.select("*", F.inline(F.array(F.struct(v.alias("v")))))
+    return J.materialize(log, v=v)
 
 
 def _decoded_topic(log: DataFrame, topic: str) -> DataFrame:
@@ -92,16 +92,10 @@ def _event_columns(v):
     return [ms.alias("event_time_ms"), millis_to_ts(ms).alias("event_ts")]
 
 
-def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC) -> DataFrame:
-    """Trade records as trade-table rows: epoch-ms time and its instant,
-    DECIMAL(38,18) price and size taken from the JSON spelling (null when
-    null, NaN, infinite or at least 1e20), and the load's start time.
-    Nothing is dropped or checked."""
+@lru_cache(maxsize=None)
+def _trade_row_columns() -> tuple:
     v = F.col("v")
-    return _decoded_topic(log, topic).select(
-        "log_partition",
-        "log_offset",
-        "log_ts",
+    return (
         J.as_string(v, "vendor").alias("vendor"),
         J.as_string(v, "symbol").alias("symbol"),
         J.as_long(v, "trade_id").alias("trade_id"),
@@ -109,27 +103,37 @@ def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC) ->
         J.as_decimal(v, "price").alias("price"),
         J.as_decimal(v, "qty").alias("qty"),
         F.try_variant_get(v, "$.is_buyer_maker", "boolean").alias("is_buyer_maker"),
-        ingest_ts.alias("ingest_ts"),
     )
 
 
-def conform_book_ticks(log: DataFrame, ingest_ts, topic: str = BOOK_TOPIC) -> DataFrame:
-    """Quote records as quote-table rows, by the rules of
-    :func:`conform_trade_ticks`."""
+@lru_cache(maxsize=None)
+def _book_row_columns() -> tuple:
     v = F.col("v")
-    return _decoded_topic(log, topic).select(
-        "log_partition",
-        "log_offset",
-        "log_ts",
+    return (
         J.as_string(v, "vendor").alias("vendor"),
         J.as_string(v, "symbol").alias("symbol"),
         J.as_long(v, "update_id").alias("update_id"),
         *_event_columns(v),
         *[J.as_decimal(v, c).alias(c) for c in ("bid_price", "bid_qty", "ask_price", "ask_qty")],
-        ingest_ts.alias("ingest_ts"),
     )
 
 
+def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Trade records as trade-table rows: epoch-ms time and its instant,
+    DECIMAL(38,18) price and size taken from the JSON spelling (null when
+    null, NaN, infinite or at least 1e20), and the load's start time.
+    Nothing is dropped or checked."""
+    return _decoded_topic(log, topic).select(
+        "log_partition", "log_offset", "log_ts", *_trade_row_columns(), ingest_ts.alias("ingest_ts"))
+
+
+def conform_book_ticks(log: DataFrame, ingest_ts, topic: str = BOOK_TOPIC) -> DataFrame:
+    """Quote records as quote-table rows, by the rules of
+    :func:`conform_trade_ticks`."""
+    return _decoded_topic(log, topic).select(
+        "log_partition", "log_offset", "log_ts", *_book_row_columns(), ingest_ts.alias("ingest_ts"))
+
+
 def conform_frame_trades(records: DataFrame) -> DataFrame:
     """Normalized trade records (from frames) as trade-table rows; price and
     size come from the frame's spelled numbers in ``payload``."""

@@ -45,7 +45,7 @@ def next_match(rows: DataFrame, group: list, order_col: str, match: Column,
 
 
 def select_ranks(values: DataFrame, group: list, value_col: str, targets: DataFrame,
-                 width: int = BUCKET) -> DataFrame:
+                 width: int = BUCKET, counts: str = None) -> DataFrame:
     """Exact order statistics per group.
 
     ``values`` holds (group..., value_col) with integral values, one row per
@@ -53,9 +53,14 @@ def select_ranks(values: DataFrame, group: list, value_col: str, targets: DataFr
     rank.  Returns (group..., name, value): the value at that rank in
     ascending order.  Equal values collapse before the shuffle; the search
     first finds the bucket holding the rank, then the value inside it.
+    With ``counts``, ``values`` already holds one row per distinct value
+    with its number of observations in that column.
     """
     b = "_bucket"
-    counted = values.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counted = values.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counted = values.withColumnRenamed(counts, "_n")
     counted = counted.withColumn(b, _bucket(value_col, width))
     per_bucket = counted.groupBy(*group, b).agg(F.sum("_n").alias("_bn"))
     running = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, 0)
