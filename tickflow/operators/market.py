@@ -133,11 +133,16 @@ def in_range(rows: DataFrame, start, end, ts_col: str = "event_ts") -> DataFrame
 
 def newest_first(rows: DataFrame, id_col: str, k: int = None) -> DataFrame:
     """Number each symbol's rows newest first by (event_ts, id) descending.
-    With ``k``, keep the first k; Spark then runs a per-task top-k before the
-    shuffle, so a busy symbol ships at most k rows per task."""
-    w = Window.partitionBy("vendor", "symbol").orderBy(
-        F.col("event_ts").desc(), F.col(id_col).desc())
-    ranked = rows.withColumn("rank", F.row_number().over(w))
+
+    With ``k``, keep the first k: Spark runs a per-task top-k before the
+    shuffle, so a busy symbol ships at most k rows per task.  Without ``k``
+    every row is numbered; the rows are range-partitioned so a busy symbol
+    spans many tasks (see :func:`sequences.number_rows`)."""
     if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked
+        w = Window.partitionBy("vendor", "symbol").orderBy(
+            F.col("event_ts").desc(), F.col(id_col).desc())
+        return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    from tickflow.operators.sequences import number_rows
+    numbered = number_rows(rows, ["vendor", "symbol"], [F.col("event_ts").desc(), F.col(id_col).desc()],
+                           out="rank")
+    return numbered.withColumn("rank", F.col("rank").cast("int"))

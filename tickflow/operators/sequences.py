@@ -78,7 +78,8 @@ def select_ranks(values: DataFrame, group: list, value_col: str, targets: DataFr
 
 def number_rows(rows: DataFrame, group: list, order: list, out: str = "row_number",
                 partitions: int = None) -> DataFrame:
-    """Number rows 1, 2, ... within each group in ``order`` (a unique order).
+    """Number rows 1, 2, ... within each group in ``order`` (a unique order;
+    names or sort expressions such as ``F.col("ts").desc()``).
 
     The rows are range-partitioned on (group, order), so a big group spans
     many tasks; each task's span of a group is then offset by the sizes of
@@ -87,7 +88,7 @@ def number_rows(rows: DataFrame, group: list, order: list, out: str = "row_numbe
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in [*group, *order]]
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
     placed = (rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))

@@ -127,26 +127,35 @@ def shard_rate_anomalies(spark: SparkSession, base_dir: str, window_minutes: int
     return scored.where(F.col("anomalous")).drop("anomalous")
 
 
-def _frame_trade_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalized trade frames conformed to table rows with their checks;
-    decimals come from the numbers the frame text spells."""
+def _frame_trade_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct captured trade frames, each decoded once, with the table row
+    it would become and its first rejecting ``stage`` up to the reference
+    check (null when it reaches de-duplication).  Decimals come from the
+    numbers the frame text spells."""
     log = read_frame_log(spark, base_dir)
-    extra = ("recv_ts", "payload")
-    recs = fr.normalize_trade_frames(log, extra=extra)
-    conformed = records.conform_frame_trades(recs).select(
-        "frame_id", "recv_ts", "vendor", "symbol", "trade_id", "event_time_ms", "event_ts",
-        F.col("price_dec").alias("price"), F.col("qty_dec").alias("qty"), "is_buyer_maker")
-    return quality.check_trade_ticks(conformed).dropDuplicates(["frame_id"])
+    classified = fr.classify(fr.captured_frames(log, "trade"))
+    rows = records.conform_frame_trades(classified.select(
+        "frame_id", "recv_ts", "reject_reason", "payload", *fr.trade_fields()))
+    conformed = rows.select(
+        "frame_id", "recv_ts", "reject_reason", "vendor", "symbol", "trade_id", "event_time_ms",
+        "event_ts", F.col("price_dec").alias("price"), F.col("qty_dec").alias("qty"), "is_buyer_maker")
+    checked = quality.check_trade_ticks(conformed).dropDuplicates(["frame_id"])
+    flagged = quality.with_reference_flags(checked, read_symbols(spark, base_dir))
+    stage = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+             .when(F.size("violations") > 0, F.lit("failed_checks"))
+             .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference")))
+    return flagged.withColumn("stage", stage)
+
+
+FRAME_TRADE_COLUMNS = ["vendor", "symbol", "trade_id", "event_time_ms", "event_ts", "price", "qty",
+                       "is_buyer_maker", "recv_ts", "frame_id"]
 
 
 def frame_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid trades from captured frames, one per table key, the earliest
     by (recv_ts, frame_id) winning."""
-    rows = _frame_trade_rows(spark, base_dir).where(F.size("violations") == 0)
-    known = quality.known_references(rows, read_symbols(spark, base_dir))
-    cols = ["vendor", "symbol", "trade_id", "event_time_ms", "event_ts", "price", "qty",
-            "is_buyer_maker", "recv_ts", "frame_id"]
-    return quality.earliest_per_key(known, quality.TRADE_KEY, ["recv_ts", "frame_id"], cols)
+    valid = _frame_trade_stages(spark, base_dir).where(F.col("stage").isNull())
+    return quality.earliest_per_key(valid, quality.TRADE_KEY, ["recv_ts", "frame_id"], FRAME_TRADE_COLUMNS)
 
 
 def frame_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,34 +163,33 @@ def frame_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.minute_bars(frame_trades(spark, base_dir))
 
 
+FUNNEL_STAGES = ["bad_json", "bad_payload", "bad_number", "failed_checks", "unknown_reference",
+                 "duplicate", "accepted"]
+
+
 def trade_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where captured trade frames fall out on the way to the trade table,
-    each counted at its first rejecting stage."""
-    log = read_frame_log(spark, base_dir)
-    rejected = (fr.classify(fr.captured_frames(log, "trade")).where(~F.col("accepted"))
-                .select("frame_id", F.col("reject_reason").alias("stage")).dropDuplicates(["frame_id"]))
-    rows = _frame_trade_rows(spark, base_dir)
-    flagged = quality.with_reference_flags(rows, read_symbols(spark, base_dir))
-    staged = flagged.withColumn(
-        "stage",
-        F.when(F.size("violations") > 0, F.lit("failed_checks"))
-        .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference")))
+    each counted at its first rejecting stage.  Frames are decoded once;
+    the staged frames are checkpointed because both the key winners and the
+    counts read them."""
+    from tickflow.plans.runtime import shared_dir
+    shared_dir(spark)
+    staged = _frame_trade_stages(spark, base_dir).select(
+        "frame_id", "stage", *quality.TRADE_KEY, "recv_ts").checkpoint(eager=True)
     pending = staged.where(F.col("stage").isNull())
     winners = quality.earliest_per_key(
         pending, quality.TRADE_KEY, ["recv_ts", "frame_id"], quality.TRADE_KEY + ["recv_ts", "frame_id"]
     ).select("frame_id", F.lit(True).alias("_winner"))
-    decided = (pending.join(winners, "frame_id", "left")
-               .select("frame_id", F.when(F.col("_winner"), F.lit("accepted"))
-                       .otherwise(F.lit("duplicate")).alias("stage")))
-    stages = (rejected.unionByName(staged.where(F.col("stage").isNotNull()).select("frame_id", "stage"))
-              .unionByName(decided))
-    counts = stages.groupBy("stage").agg(F.count(F.lit(1)).alias("frames"))
-    total = counts.agg(F.sum("frames").alias("frames")).select(F.lit("frames").alias("stage"), "frames")
-    names = ["bad_json", "bad_payload", "bad_number", "failed_checks", "unknown_reference",
-             "duplicate", "accepted"]
-    all_stages = spark.createDataFrame([(n,) for n in names], "stage string")
-    filled = all_stages.join(counts, "stage", "left").fillna(0, ["frames"])
-    return filled.unionByName(total.fillna(0, ["frames"])).select("stage", F.col("frames").cast("long"))
+    decided = staged.join(winners, "frame_id", "left").select(
+        F.coalesce(F.col("stage"), F.when(F.col("_winner"), F.lit("accepted")).otherwise(F.lit("duplicate")))
+        .alias("stage"))
+    counts = decided.groupBy("stage").agg(F.count(F.lit(1)).alias("frames"))
+    grid = spark.createDataFrame([(n, i) for i, n in enumerate(FUNNEL_STAGES)], "stage string, _order int")
+    filled = grid.join(counts, "stage", "left").select(
+        "stage", "_order", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"))
+    total = filled.agg(F.sum("frames").cast("long").alias("frames")).select(
+        F.lit("frames").alias("stage"), F.lit(len(FUNNEL_STAGES)).alias("_order"), "frames")
+    return filled.unionByName(total).orderBy("_order").select("stage", "frames")
 
 
 def _record_columns(kind: str):
