@@ -3,7 +3,7 @@ replaying them into typed fields, and conforming them to table rows."""
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -20,20 +20,32 @@ def symbol_key(symbol_col: str = "symbol"):
     return F.nullif(F.col(symbol_col), F.lit("")).cast("binary")
 
 
-def encode_records(records: DataFrame, topic: str, fields: list) -> DataFrame:
+def finite_or_null(c: Column) -> Column:
+    """A double with NaN and infinities replaced by null: JSON has no token
+    for them, and Spark would otherwise write them as strings."""
+    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+
+
+def record_json(fields: list, schema) -> Column:
+    """UTF-8 JSON bytes of a record's fields, nulls written out."""
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    cols = [finite_or_null(F.col(c)).alias(c) if types.get(c) == "double" else F.col(c) for c in fields]
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def encode_records(records: DataFrame, topic: str, fields: list, schema) -> DataFrame:
     """Add topic, key and value: the record as UTF-8 JSON with nulls kept."""
-    value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     return records.withColumn("topic", F.lit(topic)).withColumn(
         "key", symbol_key()
-    ).withColumn("value", value.cast("binary"))
+    ).withColumn("value", record_json(fields, schema))
 
 
 def encode_trades(records: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
-    return encode_records(records, topic, TRADE_FIELDS)
+    return encode_records(records, topic, TRADE_FIELDS, schemas.TRADE_RECORD)
 
 
 def encode_book(records: DataFrame, topic: str = BOOK_TOPIC) -> DataFrame:
-    return encode_records(records, topic, BOOK_FIELDS)
+    return encode_records(records, topic, BOOK_FIELDS, schemas.BOOK_RECORD)
 
 
 def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,

@@ -200,30 +200,30 @@ def _record_columns(kind: str):
 
 def route_frames(classified: DataFrame, kind: str, topic: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Classified frames of one kind as sink rows: accepted frames become
-    (topic, key, value) records, rejected ones keep their text and reason.
-    ``route`` is 'published' or 'quarantined'."""
+    (topic, key, value) records, also carrying the typed record fields;
+    rejected ones keep their text and reason.  ``route`` is 'published' or
+    'quarantined'."""
     fields, build = _record_columns(kind)
-    rec = F.struct(*build(vendor))
-    value = F.to_json(rec, {"ignoreNullFields": "false"}).cast("binary")
-    return classified.select(
+    schema = schemas.TRADE_RECORD if kind == "trade" else schemas.BOOK_RECORD
+    typed = classified.select("frame_id", "recv_ts", "accepted", "raw", "reject_reason", "payload",
+                              *build(vendor))
+    accepted = F.col("accepted")
+    return typed.select(
         "frame_id", "recv_ts",
-        F.when(F.col("accepted"), F.lit("published")).otherwise(F.lit("quarantined")).alias("route"),
+        F.when(accepted, F.lit("published")).otherwise(F.lit("quarantined")).alias("route"),
         F.lit(topic).alias("topic"),
-        F.when(F.col("accepted"), F.nullif(rec["symbol"], F.lit("")).cast("binary")).alias("key"),
-        F.when(F.col("accepted"), value).alias("value"),
-        F.when(~F.col("accepted"), F.col("raw")).alias("raw"),
+        F.when(accepted, records.symbol_key()).alias("key"),
+        F.when(accepted, records.record_json(fields, schema)).alias("value"),
+        *[F.when(accepted, F.col(f)).alias(f) for f in fields],
+        F.when(~accepted, F.col("raw")).alias("raw"),
         "reject_reason",
     )
 
 
 def decode_published(published: DataFrame, kind: str) -> DataFrame:
-    """Published sink rows with their record fields read back from value."""
+    """Published sink rows as (frame_id, topic, key, record fields)."""
     fields, _ = _record_columns(kind)
-    schema = schemas.TRADE_RECORD if kind == "trade" else schemas.BOOK_RECORD
-    v = F.try_parse_json(F.col("value").cast("string"))
-    typed = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
-             for f in schema.fields]
-    return published.select("frame_id", "topic", "key", *typed)
+    return published.select("frame_id", "topic", "key", *fields)
 
 
 def ingest_frames(spark: SparkSession, base_dir: str, kind: str, topic: str,
