@@ -43,6 +43,17 @@ def touched_values(rows: DataFrame, col: str) -> list:
     return [r[0] for r in rows.select(col).where(F.col(col).isNotNull()).distinct().collect()]
 
 
+def _clustered(rows: DataFrame, date_col: str, sort_cols: list) -> DataFrame:
+    """Range-partition rows on (date, sort columns) and sort each task's
+    rows: a busy date is split over many tasks, and each file holds a
+    sorted range, so min/max statistics prune symbol and time filters."""
+    if not sort_cols:
+        return rows
+    keys = [date_col, *sort_cols]
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema, key: list,
                     date_col: str, sort_cols: list = ()) -> int:
     """Append the rows whose ``key`` the table lacks; returns the number of
@@ -54,9 +65,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema, key
     if not dates:
         return 0
     stored = read_table(spark, path, schema).where(F.col(date_col).isin(dates)).select(*key)
-    fresh = rows.join(stored, key, "left_anti")
-    if sort_cols:
-        fresh = fresh.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    fresh = _clustered(rows.join(stored, key, "left_anti"), date_col, sort_cols)
     fresh.write.mode("append").partitionBy(date_col).parquet(path)
     return len(dates)
 
@@ -67,9 +76,7 @@ def overwrite_dates(spark: SparkSession, rows: DataFrame, path: str, schema, dat
     partition overwrite); other partitions stay as they are.  ``rows`` must
     not be read from ``path`` lazily: checkpoint it first."""
     _remember(spark, path)
-    out = rows.select(*schema.fieldNames())
-    if sort_cols:
-        out = out.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    out = _clustered(rows.select(*schema.fieldNames()), date_col, sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
