@@ -94,9 +94,12 @@ def parsed_values(log: DataFrame, v=None) -> DataFrame:
     return J.materialize(log, v=v)
 
 
-def _decoded_topic(log: DataFrame, topic: str) -> DataFrame:
-    """Decodable rows of one topic with their variant value."""
-    return parsed_values(log.where(F.col("topic") == topic)).where(J.is_object(F.col("v")))
+def _decoded_topic(log: DataFrame, topic: str, keep_undecodable: bool = False) -> DataFrame:
+    """Rows of one topic with their variant value and ``decodable`` flag;
+    only the decodable ones unless ``keep_undecodable``."""
+    parsed = J.materialize(parsed_values(log.where(F.col("topic") == topic)),
+                           decodable=J.is_object(F.col("v")))
+    return parsed if keep_undecodable else parsed.where(F.col("decodable"))
 
 
 def _event_columns(v):
@@ -130,20 +133,25 @@ def _book_row_columns() -> tuple:
     )
 
 
-def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC) -> DataFrame:
+def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC,
+                        keep_undecodable: bool = False) -> DataFrame:
     """Trade records as trade-table rows: epoch-ms time and its instant,
     DECIMAL(38,18) price and size taken from the JSON spelling (null when
     null, NaN, infinite or at least 1e20), and the load's start time.
-    Nothing is dropped or checked."""
-    return _decoded_topic(log, topic).select(
-        "log_partition", "log_offset", "log_ts", *_trade_row_columns(), ingest_ts.alias("ingest_ts"))
+    Nothing is dropped or checked.  With ``keep_undecodable`` the records
+    that are not JSON objects stay too, flagged by ``decodable``."""
+    extra = ["decodable"] if keep_undecodable else []
+    return _decoded_topic(log, topic, keep_undecodable).select(
+        "log_partition", "log_offset", "log_ts", *_trade_row_columns(), ingest_ts.alias("ingest_ts"), *extra)
 
 
-def conform_book_ticks(log: DataFrame, ingest_ts, topic: str = BOOK_TOPIC) -> DataFrame:
+def conform_book_ticks(log: DataFrame, ingest_ts, topic: str = BOOK_TOPIC,
+                       keep_undecodable: bool = False) -> DataFrame:
     """Quote records as quote-table rows, by the rules of
     :func:`conform_trade_ticks`."""
-    return _decoded_topic(log, topic).select(
-        "log_partition", "log_offset", "log_ts", *_book_row_columns(), ingest_ts.alias("ingest_ts"))
+    extra = ["decodable"] if keep_undecodable else []
+    return _decoded_topic(log, topic, keep_undecodable).select(
+        "log_partition", "log_offset", "log_ts", *_book_row_columns(), ingest_ts.alias("ingest_ts"), *extra)
 
 
 def conform_frame_trades(records: DataFrame) -> DataFrame:

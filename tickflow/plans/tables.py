@@ -60,27 +60,24 @@ def new_tables(spark: SparkSession, label: str) -> MarketTables:
 # ---------------------------------------------------------------- staging
 
 def _staged(conformed: DataFrame, violations, symbols: DataFrame) -> DataFrame:
-    """Conformed rows with ``violations`` and a first ``reason`` (null when
-    valid), materialized once in the shared folder for the two outputs."""
+    """Rows of one topic, undecodable ones included, with ``violations``
+    and their first quarantine ``reason`` (null when valid).  Materialized
+    once in the shared folder, since both the quarantine and the tables
+    read it."""
     flagged = quality.with_reference_flags(conformed.withColumn("violations", violations), symbols)
-    reason = (F.when(F.size("violations") > 0, F.lit("violation"))
+    reason = (F.when(~F.col("decodable"), F.lit("undecodable"))
+              .when(F.size("violations") > 0, F.lit("violation"))
               .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference")))
     return flagged.withColumn("reason", reason).checkpoint(eager=True)
 
 
-def _quarantine(spark: SparkSession, tables: MarketTables, log: DataFrame, staged: DataFrame,
-                topic: str, batch: str) -> None:
-    """Append the batch's rejected records with their reasons."""
-    undecodable = (records.decode_records(log.where(F.col("topic") == topic))
-                   .where(~F.col("decodable"))
-                   .select("log_partition", "log_offset", "log_ts",
-                           F.lit("undecodable").alias("reason"),
-                           F.lit(None).cast("array<string>").alias("violations")))
+def _quarantine(tables: MarketTables, staged: DataFrame, topic: str, batch: str) -> None:
+    """Write the batch's rejected records with their reasons; a rerun of
+    the batch replaces its own partition."""
     rejected = staged.where(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "log_ts", "reason", "violations")
-    out = undecodable.unionByName(rejected).select(
-        F.lit(topic).alias("topic"), F.lit(batch).alias("batch"), "*")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        F.lit(topic).alias("topic"), F.lit(batch).alias("batch"), "log_partition", "log_offset",
+        "log_ts", "reason", F.when(F.col("decodable"), F.col("violations")).alias("violations"))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "batch").parquet(tables.quarantine))
 
 
@@ -164,8 +161,9 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
                snapshot: bool = True, version: int = None) -> None:
     """Load one batch of topic records into the stored tables."""
     if trades:
-        staged = _staged(records.conform_trade_ticks(log, clock), quality.trade_violations(), symbols)
-        _quarantine(spark, tables, log, staged, TRADE_TOPIC, batch)
+        staged = _staged(records.conform_trade_ticks(log, clock, keep_undecodable=True),
+                         quality.trade_violations(), symbols)
+        _quarantine(tables, staged, TRADE_TOPIC, batch)
         valid = _valid_trades(staged).checkpoint(eager=True)
         storage.append_new_keys(spark, valid, tables.trades, schemas.TRADES_TABLE,
                                 quality.TRADE_KEY, "event_date", ["symbol", "event_ts"])
@@ -173,8 +171,9 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
             touched = valid.withColumn("bucket_minute", floor_ts(F.col("event_ts"), MICROS_PER_MINUTE))
             refresh_bars(spark, tables, touched)
     if quotes:
-        staged = _staged(records.conform_book_ticks(log, clock), quality.book_violations(), symbols)
-        _quarantine(spark, tables, log, staged, BOOK_TOPIC, batch)
+        staged = _staged(records.conform_book_ticks(log, clock, keep_undecodable=True),
+                         quality.book_violations(), symbols)
+        _quarantine(tables, staged, BOOK_TOPIC, batch)
         valid = _valid_quotes(staged).checkpoint(eager=True)
         storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
                                 quality.BOOK_KEY, "event_date", ["symbol", "event_ts"])
