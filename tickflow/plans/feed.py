@@ -231,13 +231,14 @@ def ingest_frames(spark: SparkSession, base_dir: str, kind: str, topic: str,
     """Whole feed job for one frame kind: read frames with the declared
     schema, decode and normalize, publish records keyed by symbol and
     quarantine rejected frames, in one pass over the frames.  The output is
-    overwritten as a whole, so a rerun after a stop neither loses nor
-    repeats a frame.  Returns the published records read back."""
+    committed as a whole into a folder that must not exist yet, so a rerun
+    after a stop neither loses nor repeats a frame.  Returns the published
+    records read back."""
     from tickflow.plans.runtime import new_run_dir
     out_dir = out_dir or new_run_dir(spark, f"ingest-{kind}")
     classified = fr.classify(fr.captured_frames(read_frame_log(spark, base_dir), kind))
     routed = route_frames(classified, kind, topic, vendor).dropDuplicates(["frame_id"])
-    routed.write.mode("overwrite").partitionBy("route", "topic").parquet(out_dir)
+    routed.write.mode("errorifexists").partitionBy("route", "topic").parquet(out_dir)
     published = spark.read.parquet(out_dir).where(F.col("route") == "published")
     return decode_published(published, kind)
 
@@ -258,12 +259,12 @@ def ingest_book_frames(spark: SparkSession, base_dir: str, topic: str = None) ->
 def publish_records(encoded: DataFrame, out_dir: str = None, kafka_options: dict = None) -> None:
     """Write (topic, key, value) records once each: to Kafka when
     ``kafka_options`` (such as kafka.bootstrap.servers) are given, else to a
-    folder partitioned by topic."""
+    new folder partitioned by topic."""
     rows = encoded.select("topic", "key", "value")
     if kafka_options:
         rows.write.format("kafka").options(**kafka_options).save()
     else:
-        rows.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+        rows.write.mode("errorifexists").partitionBy("topic").parquet(out_dir)
 
 
 def publish_topic_records(spark: SparkSession, base_dir: str, trade_topic: str = None,

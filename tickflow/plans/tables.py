@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.config import BOOK_TOPIC, RETENTION_HOURS, TRADE_TOPIC
-from tickflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_ts, utc_date, utc_ts
+from tickflow.functions.time import MICROS_PER_MINUTE, floor_ts, utc_date, utc_ts
 from tickflow.operators import market, quality, records
 from tickflow.plans import storage
 from tickflow.plans.runtime import load_clock, new_run_dir, prepare_writes

@@ -13,9 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow import schemas
 from tickflow.config import BOOK_TOPIC, RATE_WINDOW_SECONDS, TRADE_TOPIC
-from tickflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_ts, utc_date, utc_ts
+from tickflow.functions.time import MICROS_PER_SECOND, floor_ts, utc_date, utc_ts
 from tickflow.operators import frames as fr
 from tickflow.operators import market, quality, records
 from tickflow.plans import storage
