@@ -54,3 +54,21 @@ def test_stored_table_reads_prune_dates(spark, sf):
         F.col("event_date") == F.lit("2026-02-05").cast("date"))
     plan = physical(df)
     assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan)
+
+
+@pytest.mark.parametrize("job", [topics.running_symbol_counts, ticks.recent_quotes_window, feed.shard_outages,
+                                 feed.frame_seq_gaps, feed.event_delay_stats],
+                         ids=lambda j: j.__name__)
+def test_no_single_partition_windows(spark, sf, job):
+    assert "SinglePartition" not in physical(job(spark, sf))
+
+
+def test_stored_table_filters_reach_the_scan(spark, sf):
+    stored = tables.MarketTables(new_run_dir(spark, "pushdown"))
+    tables.load_trade_table(spark, sf, stored)
+    from tickflow.functions.time import utc_ts
+    from tickflow.plans import storage
+    df = storage.read_table(spark, stored.trades, schemas.TRADES_TABLE).where(
+        (F.col("symbol") == "GATHMZUSDT") & (F.col("event_ts") >= utc_ts("2026-02-05T00:00:00Z")))
+    pushed = physical(df).split("PushedFilters: [", 1)[1][:400]
+    assert "EqualTo(symbol" in pushed and "GreaterThanOrEqual(event_ts" in pushed

@@ -50,8 +50,8 @@ def _clustered(rows: DataFrame, date_col: str, sort_cols: list) -> DataFrame:
     if not sort_cols:
         return rows
     keys = [date_col, *sort_cols]
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # No explicit count: adaptive execution sizes the partitions from the data.
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema, key: list,
