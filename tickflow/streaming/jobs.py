@@ -73,7 +73,11 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("route", "topic", "batch_id").parquet(sink))
 
-    stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger)
+    # Live totals per micro-batch, reported in the query progress.
+    stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger).observe(
+        "ingest_counters",
+        F.count_if(F.col("status") == "frame").alias("frames_received"),
+        F.count_if(F.col("status") == "disconnect").alias("connection_failures"))
     run_to_end(lambda: stream.writeStream.foreachBatch(batch_writer(publish)),
                checkpoint_of(run, "ingest"))
     if not storage.exists(spark, sink):
