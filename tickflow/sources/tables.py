@@ -8,6 +8,7 @@ Streaming reads watch the folder of the dataset.
 """
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,19 @@ def dataset_path(base_dir: str, name: str) -> str:
     return base_dir.rstrip("/") + "/" + name + ".parquet"
 
 
+@lru_cache(maxsize=256)
+def _file_columns(spark: SparkSession, path: str) -> frozenset:
+    """Column names stored in the files at ``path`` (read from footers once
+    per process and path)."""
+    return frozenset(spark.read.parquet(path).schema.fieldNames())
+
+
 def read_dataset(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read dataset ``name`` with its declared schema; fail when a declared
     column is missing from the files."""
     schema = DATASETS[name]
     path = dataset_path(base_dir, name)
-    found = set(spark.read.parquet(path).schema.fieldNames())
+    found = _file_columns(spark, path)
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")

@@ -54,11 +54,13 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
 
 
 def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool = False,
-                         max_files_per_trigger: int = 0, run_dir: str = None) -> DataFrame:
+                         max_files_per_trigger: int = 0, run_dir: str = None,
+                         kafka_options: dict = None) -> DataFrame:
     """Continuous ingestion: frames stream in, are decoded and normalized,
     published to the trade topic and, when enabled, the quote topic, and
     rejected frames are quarantined.  A frame repeated in a later
-    micro-batch is published once."""
+    micro-batch is published once.  Records always land in the run's topic
+    folder, and also in Kafka when ``kafka_options`` are given."""
     run = run_dir or new_run_dir(spark, "ingest-stream")
     journal, sink = os.path.join(run, "journal"), os.path.join(run, "topics")
     kinds = [("trade", TRADE_TOPIC)] + ([("book", BOOK_TOPIC)] if enable_book else [])
@@ -72,6 +74,10 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
             (routed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("route", "topic", "batch_id").parquet(sink))
+            if kafka_options:
+                published = spark.read.parquet(sink).where(
+                    (F.col("route") == "published") & (F.col("topic") == topic) & (F.col("batch_id") == batch_id))
+                published.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
 
     # Live totals per micro-batch, reported in the query progress.
     stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger).observe(
