@@ -38,10 +38,12 @@ def ohlcv_bars(trades: DataFrame, width_micros: int = MICROS_PER_MINUTE,
 
 
 def minute_bars(trades: DataFrame) -> DataFrame:
+    """One-minute OHLCV bars labelled ``bucket_minute``."""
     return ohlcv_bars(trades, MICROS_PER_MINUTE, "bucket_minute")
 
 
 def hourly_bars(trades: DataFrame) -> DataFrame:
+    """One-hour OHLCV bars labelled ``bucket_hour``."""
     return ohlcv_bars(trades, MICROS_PER_HOUR, "bucket_hour")
 
 

@@ -35,6 +35,7 @@ def _violations(not_null: list, checks: list):
 
 @lru_cache(maxsize=None)
 def trade_violations():
+    """Sorted names of the trade-table rules a row fails."""
     return _violations(TRADE_NOT_NULL, [
         ("chk_trades_price_positive", F.col("price") > 0),
         ("chk_trades_qty_positive", F.col("qty") > 0),
@@ -44,6 +45,7 @@ def trade_violations():
 
 @lru_cache(maxsize=None)
 def book_violations():
+    """Sorted names of the quote-table rules a row fails."""
     return _violations(BOOK_NOT_NULL, [
         ("chk_book_bid_positive", (F.col("bid_price") > 0) & (F.col("bid_qty") >= 0)),
         ("chk_book_ask_positive", (F.col("ask_price") > 0) & (F.col("ask_qty") >= 0)),
@@ -129,3 +131,16 @@ def dedup_book_ticks(conformed: DataFrame, symbols: DataFrame, extra: list = ())
     cols = DEDUP_BOOK_COLUMNS + list(extra)
     out = earliest_per_key(valid_quotes(conformed, symbols), BOOK_KEY, ARRIVAL, cols)
     return out.select(*cols)
+
+
+def retention_cutoff(as_of, hours: int):
+    """Instant at or before which a tick of ``hours`` retention is expired."""
+    from tickflow.functions.time import utc_ts
+    return utc_ts(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
+def unexpired(ticks: DataFrame, as_of, hours: int) -> DataFrame:
+    """Ticks kept by retention: a tick expires when event_ts + hours <=
+    as_of.  The bare column is compared with a constant, so the predicate
+    reaches the Parquet scan."""
+    return ticks.where(F.col("event_ts") > retention_cutoff(as_of, hours))

@@ -41,10 +41,12 @@ def encode_records(records: DataFrame, topic: str, fields: list, schema) -> Data
 
 
 def encode_trades(records: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Trade records as rows of the trade topic."""
     return encode_records(records, topic, TRADE_FIELDS, schemas.TRADE_RECORD)
 
 
 def encode_book(records: DataFrame, topic: str = BOOK_TOPIC) -> DataFrame:
+    """Quote records as rows of the quote topic."""
     return encode_records(records, topic, BOOK_FIELDS, schemas.BOOK_RECORD)
 
 

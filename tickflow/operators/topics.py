@@ -14,6 +14,7 @@ EDGE_SPACE = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]+|[\p{IsWhite_Space}\x{1C}-\x{1F
 
 
 def strip_space(col):
+    """The text without white space at either end."""
     return F.regexp_replace(col, EDGE_SPACE, "")
 
 

@@ -68,6 +68,7 @@ def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wait_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct captured frames with a receive wait, one row per frame_id."""
     log = read_frame_log(spark, base_dir)
     return (log.where((F.col("status") == "frame") & F.col("wait_s").isNotNull())
             .select("frame_id", "vendor", "shard", "wait_s").dropDuplicates(["frame_id"]))

@@ -21,6 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 

@@ -53,6 +53,7 @@ class MarketTables:
 
 
 def new_tables(spark: SparkSession, label: str) -> MarketTables:
+    """Stored tables under a new run folder of the shared folder."""
     prepare_writes(spark)
     return MarketTables(new_run_dir(spark, label))
 
@@ -123,6 +124,7 @@ def refresh_bars(spark: SparkSession, tables: MarketTables, touched: DataFrame)
 
 
 def snapshot_versions(spark: SparkSession, tables: MarketTables) -> list:
+    """Version numbers of the stored snapshots, ascending."""
     return sorted(int(v) for v in storage.partition_dates(spark, tables.snapshots, "version"))
 
 
@@ -187,14 +189,17 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
 
 
 def read_trades(spark: SparkSession, tables: MarketTables) -> DataFrame:
+    """The stored raw trade table without its partition column."""
     return storage.read_table(spark, tables.trades, schemas.TRADES_TABLE).select(*schemas.TRADE_COLUMNS)
 
 
 def read_quotes(spark: SparkSession, tables: MarketTables) -> DataFrame:
+    """The stored raw quote table without its partition column."""
     return storage.read_table(spark, tables.quotes, schemas.BOOK_TABLE).select(*schemas.BOOK_COLUMNS)
 
 
 def read_bars(spark: SparkSession, tables: MarketTables) -> DataFrame:
+    """The stored one-minute bars without their partition column."""
     return storage.read_table(spark, tables.bars, schemas.BARS_TABLE).select(*schemas.BAR_COLUMNS)
 
 
@@ -265,7 +270,7 @@ def merge_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 def expire_tables(spark: SparkSession, tables: MarketTables, as_of, hours: int = RETENTION_HOURS) -> None:
     """Delete raw ticks with event_ts + hours <= as_of: emptied dates are
     dropped and the boundary date is rewritten.  Bars and snapshots stay."""
-    cutoff = utc_ts(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
+    cutoff = quality.retention_cutoff(as_of, hours)
     cutoff_day = spark.range(1).select(utc_date(cutoff).cast("string")).first()[0]
     for path, schema in ((tables.trades, schemas.TRADES_TABLE), (tables.quotes, schemas.BOOK_TABLE)):
         dates = storage.partition_dates(spark, path, "event_date")
@@ -273,7 +278,7 @@ def expire_tables(spark: SparkSession, tables: MarketTables, as_of, hours: int =
         if cutoff_day in dates:
             boundary = (spark.read.schema(schema).parquet(path)
                         .where(F.col("event_date") == F.lit(cutoff_day).cast("date")))
-            kept = boundary.where(F.col("event_ts") > cutoff).checkpoint(eager=True)
+            kept = quality.unexpired(boundary, as_of, hours).checkpoint(eager=True)
             if kept.isEmpty():
                 storage.drop_partitions(spark, path, "event_date", [cutoff_day])
             else:

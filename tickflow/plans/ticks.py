@@ -17,10 +17,12 @@ def replay_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conformed_trades(spark: SparkSession, base_dir: str, ingest_ts=None) -> DataFrame:
+    """Conformed trade rows of the topic log, with one load time for the run."""
     return records.conform_trade_ticks(read_topic_log(spark, base_dir), load_clock(ingest_ts))
 
 
 def conformed_quotes(spark: SparkSession, base_dir: str, ingest_ts=None) -> DataFrame:
+    """Conformed quote rows of the topic log, with one load time for the run."""
     return records.conform_book_ticks(read_topic_log(spark, base_dir), load_clock(ingest_ts))
 
 

@@ -26,6 +26,7 @@ DATASETS = {
 
 
 def dataset_path(base_dir: str, name: str) -> str:
+    """Location of dataset ``name`` in ``base_dir``."""
     return base_dir.rstrip("/") + "/" + name + ".parquet"
 
 
@@ -61,30 +62,37 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_frame_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The captured frame log, spread over the cores when its scan is narrow."""
     return spread(read_dataset(spark, base_dir, "frame_log"))
 
 
 def read_topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic log, spread over the cores when its scan is narrow."""
     return spread(read_dataset(spark, base_dir, "topic_log"))
 
 
 def read_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The symbol reference table."""
     return read_dataset(spark, base_dir, "symbols")
 
 
 def read_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exchange listing snapshots."""
     return read_dataset(spark, base_dir, "exchange_listings")
 
 
 def read_watchlists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The subscription settings."""
     return read_dataset(spark, base_dir, "watchlists")
 
 
 def read_quote_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest-quote snapshot stored by an earlier load."""
     return read_dataset(spark, base_dir, "quote_snapshot")
 
 
 def read_bar_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-minute bars stored by an earlier load."""
     return read_dataset(spark, base_dir, "bar_history")
 
 

@@ -22,6 +22,7 @@ def run_to_end(writer_factory, checkpoint: str, runs: int = 2) -> None:
 
 
 def checkpoint_of(run_dir: str, name: str) -> str:
+    """Checkpoint folder of query ``name`` in a run folder."""
     return os.path.join(run_dir, "_checkpoints", name)
 
 
