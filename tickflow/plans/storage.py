@@ -59,14 +59,19 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema, key
                     date_col: str, sort_cols: list = ()) -> int:
     """Append the rows whose ``key`` the table lacks; returns the number of
     dates touched.  Only the partitions of the batch's dates are read, and
-    the batch must hold one row per key."""
+    the batch must hold one row per key.  Null key values never match, so
+    rows must have non-null keys (the table checks guarantee it)."""
     _remember(spark, path)
     rows = rows.select(*schema.fieldNames())
     dates = touched_values(rows, date_col)
     if not dates:
         return 0
     stored = read_table(spark, path, schema).where(F.col(date_col).isin(dates)).select(*key)
-    fresh = _clustered(rows.join(stored, key, "left_anti"), date_col, sort_cols)
+    # Keys of this batch that are already stored: the stored side is only
+    # scanned, and the batch's keys are broadcast when their measured size
+    # allows, so a small batch never shuffles a whole day of stored keys.
+    known = stored.join(rows.select(*key).distinct(), key, "left_semi")
+    fresh = _clustered(rows.join(known, key, "left_anti"), date_col, sort_cols)
     fresh.write.mode("append").partitionBy(date_col).parquet(path)
     return len(dates)
 

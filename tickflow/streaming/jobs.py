@@ -47,7 +47,9 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
     if storage.exists(spark, journal) and dates:
         seen = (spark.read.parquet(journal).where(F.col("recv_date").isin(dates)
                                                   & (F.col("batch_id") < batch_id)).select("frame_id"))
-        rows = rows.join(seen, "frame_id", "left_anti")
+        # Scan the journal against this batch's ids rather than shuffling it.
+        known = seen.join(rows.select("frame_id"), "frame_id", "left_semi")
+        rows = rows.join(known, "frame_id", "left_anti")
     (rows.select(*JOURNAL_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("recv_date", "batch_id").parquet(journal))
     return spark.read.parquet(journal).where(F.col("batch_id") == batch_id)
