@@ -139,3 +139,27 @@ def test_recent_trades_topk_is_newest_first(spark, sf, expected):
     want = {(k[0], k[1], i + 1, tid) for k, v in per.items()
             for i, (_, tid) in enumerate(sorted(v, reverse=True)[:3])}
     assert {(r.vendor, r.symbol, r.rank, r.trade_id) for r in got} == want
+
+
+def test_bar_history_drift_matches_row_by_row(spark, sf, expected):
+    import pyarrow.parquet as pq
+    stored = {}
+    for r in pq.read_table(f"{sf}/bar_history.parquet").to_pylist():
+        k = (r["vendor"], r["symbol"], r["bucket_minute"].replace(tzinfo=None))
+        stored[k] = (r["open_price"], r["high_price"], r["low_price"], r["close_price"], r["volume"])
+    spans = {}
+    for v, s, m in stored:
+        lo, hi = spans.get((v, s), (m, m))
+        spans[(v, s)] = (min(lo, m), max(hi, m))
+    fresh = {k: v for k, v in brute.bars(expected[0]).items()
+             if (k[0], k[1]) in spans and spans[(k[0], k[1])][0] <= k[2] <= spans[(k[0], k[1])][1]}
+    want = {}
+    for k in set(stored) | set(fresh):
+        if k not in fresh:
+            want[k] = "only_stored"
+        elif k not in stored:
+            want[k] = "only_recomputed"
+        elif stored[k] != fresh[k]:
+            want[k] = "differs"
+    got = {(r.vendor, r.symbol, r.bucket_minute): r.status for r in ticks.bar_history_drift(spark, sf).collect()}
+    assert got == want

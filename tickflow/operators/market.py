@@ -148,3 +148,26 @@ def newest_first(rows: DataFrame, id_col: str, k: int = None) -> DataFrame:
     numbered = number_rows(rows, ["vendor", "symbol"], [F.col("event_ts").desc(), F.col(id_col).desc()],
                            out="rank")
     return numbered.withColumn("rank", F.col("rank").cast("int"))
+
+
+def bar_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored bars that disagree with recomputed ones, over the stored
+    bars' symbols and minute span: 'only_stored', 'only_recomputed' or
+    'differs' (any of the five values), with both sides' values.  Equal
+    bars are not listed."""
+    key = ["vendor", "symbol", "bucket_minute"]
+    span = stored.groupBy("vendor", "symbol").agg(
+        F.min("bucket_minute").alias("_lo"), F.max("bucket_minute").alias("_hi"))
+    fresh = (recomputed.join(span, ["vendor", "symbol"])
+             .where(F.col("bucket_minute").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi"))
+    left = stored.select(*key, *[F.col(c).alias("stored_" + c) for c in BAR_VALUES], F.lit(True).alias("_s"))
+    right = fresh.select(*key, *[F.col(c).alias("recomputed_" + c) for c in BAR_VALUES], F.lit(True).alias("_r"))
+    both = left.join(right, key, "full_outer")
+    same = F.lit(True)
+    for c in BAR_VALUES:
+        same = same & F.col("stored_" + c).eqNullSafe(F.col("recomputed_" + c))
+    status = (F.when(F.col("_r").isNull(), F.lit("only_stored"))
+              .when(F.col("_s").isNull(), F.lit("only_recomputed"))
+              .when(~same, F.lit("differs")))
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *key, "status", *["stored_" + c for c in BAR_VALUES], *["recomputed_" + c for c in BAR_VALUES])

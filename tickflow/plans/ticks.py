@@ -158,3 +158,12 @@ def approx_distinct_trade_ids(spark: SparkSession, base_dir: str, rsd: float = 0
     return (valid_trades(spark, base_dir).withColumn("trade_date", utc_date(F.col("event_ts")))
             .groupBy("vendor", "symbol", "trade_date")
             .agg(F.approx_count_distinct("trade_id", rsd).cast("double").alias("est_trade_ids")))
+
+
+def bar_history_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconcile the stored one-minute bars with bars recomputed from the
+    topic log: minutes missing on either side or with different values,
+    over the stored bars' symbols and time span."""
+    from tickflow.sources.tables import read_bar_history
+    stored = read_bar_history(spark, base_dir).dropDuplicates(["vendor", "symbol", "bucket_minute"])
+    return market.bar_drift(stored, minute_ohlcv_bars(spark, base_dir))
