@@ -163,3 +163,18 @@ def test_bar_history_drift_matches_row_by_row(spark, sf, expected):
             want[k] = "differs"
     got = {(r.vendor, r.symbol, r.bucket_minute): r.status for r in ticks.bar_history_drift(spark, sf).collect()}
     assert got == want
+
+
+def test_odd_rows_follow_the_same_rules(spark, data_root):
+    odd = data_root + "/odd"
+    trades, quotes = brute.valid(odd)
+    got = {(r.vendor, r.symbol, r.event_ts, r.trade_id): (r.price, r.qty, r.log_partition, r.log_offset)
+           for r in ticks.dedup_trade_ticks(spark, odd).collect()}
+    assert got == {(r["vendor"], r["symbol"], r["event_ts"], r["trade_id"]):
+                   (r["price"], r["qty"], r["log_partition"], r["log_offset"]) for r in trades}
+    bars = {(r.vendor, r.symbol, r.bucket_minute): (r.open_price, r.high_price, r.low_price, r.close_price, r.volume)
+            for r in ticks.minute_ohlcv_bars(spark, odd).collect()}
+    assert bars == brute.bars(trades)
+    latest = {(r.vendor, r.symbol): (r.event_ts, r.update_id, r.bid_price, r.bid_qty, r.ask_price, r.ask_qty)
+              for r in ticks.latest_quotes(spark, odd).collect()}
+    assert latest == brute.latest(quotes)
