@@ -184,3 +184,37 @@ def running_counts(base, every=50):
                 for key, c in seen.items():
                     out[(topic, n, key)] = c
     return out
+
+
+def frame_trades(base):
+    """Valid trades from captured trade frames, one per key, the earliest
+    by (recv_ts, frame_id) winning; decimals from the frame's text."""
+    known = {r["symbol"] for r in load(base, "symbols") if r["symbol"] is not None}
+    best = {}
+    for f in distinct_frames(base):
+        if f["status"] != "frame" or f["kind"] != "trade":
+            continue
+        reason, p = classify_frame(f)
+        if reason:
+            continue
+        exact_p = json.loads(f["raw"], parse_float=Decimal)
+        exact_p = exact_p["data"] if isinstance(exact_p, dict) and "data" in exact_p else exact_p
+
+        def dec(v):
+            if isinstance(v, str):
+                return exact(Decimal(v)) if DECIMAL_TEXT.fullmatch(v) else None
+            return exact(v)
+
+        sym = p.get("s") if isinstance(p.get("s"), str) else None
+        e, t = long_of(exact_p.get("E")), long_of(exact_p.get("t"))
+        row = dict(vendor="binance", symbol=sym, trade_id=t, event_time_ms=e, event_ts=instant(e),
+                   price=dec(exact_p.get("p")), qty=dec(exact_p.get("q")), is_buyer_maker=bool(p.get("m")),
+                   recv_ts=f["recv_ts"].replace(tzinfo=None), frame_id=f["frame_id"])
+        if any(row[k] is None for k in ("symbol", "trade_id", "event_time_ms", "event_ts", "price", "qty")):
+            continue
+        if not (row["price"] > 0 and row["qty"] > 0 and row["event_time_ms"] > 0) or sym not in known:
+            continue
+        k = (row["vendor"], sym, row["event_ts"], t)
+        if k not in best or (row["recv_ts"], row["frame_id"]) < (best[k]["recv_ts"], best[k]["frame_id"]):
+            best[k] = row
+    return list(best.values())
