@@ -21,7 +21,7 @@ from tickflow.plans import storage
 from tickflow.plans import tables as tb
 from tickflow.plans.feed import route_frames
 from tickflow.plans.runtime import load_clock, new_run_dir, prepare_writes
-from tickflow.sources.tables import read_symbols, stream_dataset
+from tickflow.sources.tables import read_symbols, spread, stream_dataset
 from tickflow.streaming.runner import batch_writer, checkpoint_of, run_to_end
 
 # ------------------------------------------------------------ frame journal
@@ -35,7 +35,7 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
     journal (partitioned by receive date and batch id) and return them.
     Copies of a frame share its receive date, so only the touched dates of
     earlier batches are read."""
-    classified = fr.classify(batch).withColumn(
+    classified = fr.classify(spread(batch)).withColumn(
         "accepted", F.when(F.col("status") == "frame", F.col("accepted")))
     rows = (classified.select(
         "frame_id", "vendor", "kind", "shard", "recv_ts", "status", "accepted", "reject_reason",
@@ -187,7 +187,7 @@ def _load_stream(spark: SparkSession, base_dir: str, label: str, trades: bool, q
     symbols = read_symbols(spark, base_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        tb.load_batch(spark, tables, batch, symbols, load_clock(), str(batch_id), trades=trades,
+        tb.load_batch(spark, tables, spread(batch), symbols, load_clock(), str(batch_id), trades=trades,
                       quotes=quotes, bars=bars, snapshot=snapshot, version=batch_id)
 
     log = stream_dataset(spark, base_dir, "topic_log", max_files_per_trigger)
