@@ -2,7 +2,7 @@
 byte-identical retries, late records, heavy hitters, unknown and
 case-colliding symbols."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import MICROS_PER_HOUR, epoch_millis, floor_ts
@@ -73,10 +73,12 @@ def late_records(decoded: DataFrame, lateness_ms: int = 120_000) -> DataFrame:
 
 def heavy_hitters(log: DataFrame, share: float = 0.05) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records, with their
-    record counts (exact here, so within any error bound)."""
+    record counts (exact here, so within any error bound), in one pass over
+    the log: the topic totals are summed over the per-key counts, one row
+    per distinct key."""
     counts = key_counts(log)
-    totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
-    return (counts.join(totals, "topic")
+    total = F.sum("records").over(Window.partitionBy("topic"))
+    return (counts.withColumn("_total", total)
             .where(F.col("records") >= F.lit(share) * F.col("_total"))
             .select("topic", "key", F.col("records").cast("double").alias("est_records")))
 
