@@ -5,6 +5,7 @@ import os
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -104,3 +105,30 @@ def test_watermarked_bars_are_consistent(spark, staged, tmp_path):
     assert bars
     for b in bars:
         assert b.low_price <= b.open_price <= b.high_price and b.low_price <= b.close_price <= b.high_price
+
+
+def test_watermarked_bars_equal_batch_bars_for_in_order_trades(spark, data_root, tmp_path):
+    """Trades fed in event-time order, then a far-future sentinel trade (made
+    up for the test) that closes every earlier minute."""
+    import json
+    from tests import brute
+    src = os.path.join(data_root, "sf0.001")
+    base = str(tmp_path / "ordered")
+    os.makedirs(base)
+    shutil.copy(os.path.join(src, "symbols.parquet"), os.path.join(base, "symbols.parquet"))
+    log = pq.read_table(os.path.join(src, "topic_log.parquet"))
+    times = {(r["log_partition"], r["log_offset"]): r["event_time_ms"] for r in brute.conform(src)[brute.TRADES]}
+    rows = [r for r in log.to_pylist() if r["topic"] == brute.TRADES]
+    rows.sort(key=lambda r: times.get((r["log_partition"], r["log_offset"])) or 0)
+    known = next(r["symbol"] for r in brute.load(src, "symbols") if r["symbol"])
+    sentinel = dict(rows[-1], log_offset=10 ** 9, key=known.encode(), value=json.dumps(
+        {"vendor": "binance", "symbol": known, "event_time": 1893456000000, "trade_id": 1, "price": 1,
+         "qty": 1, "is_buyer_maker": False}).encode())
+    folder = os.path.join(base, "topic_log.parquet")
+    os.makedirs(folder)
+    chunks = [rows[i:i + max(1, len(rows) // 4)] for i in range(0, len(rows), max(1, len(rows) // 4))]
+    for i, chunk in enumerate(chunks + [[sentinel]]):
+        pq.write_table(pa.Table.from_pylist(chunk, schema=log.schema), os.path.join(folder, f"part-{i:03d}.parquet"))
+    got = jobs.stream_minute_bars(spark, base, max_files_per_trigger=1, run_dir=str(tmp_path / "run"))
+    want = ticks.minute_ohlcv_bars(spark, base).where("bucket_minute < timestamp'2029-01-01 00:00:00'")
+    assert rows_of(got) == rows_of(want, got.columns)
