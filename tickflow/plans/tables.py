@@ -60,7 +60,7 @@ def new_tables(spark: SparkSession, label: str) -> MarketTables:
 
 # ---------------------------------------------------------------- staging
 
-def _staged(conformed: DataFrame, violations, symbols: DataFrame) -> DataFrame:
+def stage_records(conformed: DataFrame, violations, symbols: DataFrame) -> DataFrame:
     """Rows of one topic, undecodable ones included, with ``violations``
     and their first quarantine ``reason`` (null when valid).  Materialized
     once in the shared folder, since both the quarantine and the tables
@@ -163,7 +163,7 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
                snapshot: bool = True, version: int = None) -> None:
     """Load one batch of topic records into the stored tables."""
     if trades:
-        staged = _staged(records.conform_trade_ticks(log, clock, keep_undecodable=True),
+        staged = stage_records(records.conform_trade_ticks(log, clock, keep_undecodable=True),
                          quality.trade_violations(), symbols)
         _quarantine(tables, staged, TRADE_TOPIC, batch)
         valid = _valid_trades(staged).checkpoint(eager=True)
@@ -173,7 +173,7 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
             touched = valid.withColumn("bucket_minute", floor_ts(F.col("event_ts"), MICROS_PER_MINUTE))
             refresh_bars(spark, tables, touched)
     if quotes:
-        staged = _staged(records.conform_book_ticks(log, clock, keep_undecodable=True),
+        staged = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True),
                          quality.book_violations(), symbols)
         _quarantine(tables, staged, BOOK_TOPIC, batch)
         valid = _valid_quotes(staged).checkpoint(eager=True)

@@ -45,40 +45,36 @@ def symbol_case_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.case_collisions(records.decode_records(read_topic_log(spark, base_dir)))
 
 
-def _tick_reasons(conformed: DataFrame, violations, symbols: DataFrame, key: list) -> DataFrame:
-    """First quarantine reason of each decodable row; null when stored."""
-    checked = conformed.withColumn("violations", violations)
-    flagged = quality.with_reference_flags(checked, symbols)
-    staged = flagged.withColumn(
-        "reason",
-        F.when(F.size("violations") > 0, F.lit("violation"))
-        .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference")))
+def _topic_reasons(staged: DataFrame, key: list, topic: str) -> DataFrame:
+    """(topic, reason) of every staged record that is not stored: its
+    first quarantine reason, or 'duplicate' when a valid record of the same
+    key arrived earlier."""
     valid = staged.where(F.col("reason").isNull())
-    winners = quality.earliest_per_key(
-        valid, key, quality.ARRIVAL, key + quality.ARRIVAL).select(
+    winners = quality.earliest_per_key(valid, key, quality.ARRIVAL, key + quality.ARRIVAL).select(
         "log_partition", "log_offset", F.lit(True).alias("_stored"))
-    judged = valid.join(winners, ["log_partition", "log_offset"], "left").select(
-        "log_partition", "log_offset",
-        F.when(F.col("_stored").isNull(), F.lit("duplicate")).alias("reason"))
-    return staged.where(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "reason").unionByName(judged)
+    duplicates = (valid.join(winners, ["log_partition", "log_offset"], "left_anti")
+                  .select(F.lit("duplicate").alias("reason")))
+    rejected = staged.where(F.col("reason").isNotNull()).select("reason")
+    return rejected.unionByName(duplicates).select(F.lit(topic).alias("topic"), "reason")
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records set aside per topic and first rejecting reason."""
+    """Records set aside per topic and first rejecting reason.  Each
+    record is parsed once; the staged records of a topic are checkpointed
+    because both the reasons and the key winners read them."""
+    from tickflow.plans.runtime import shared_dir
+    from tickflow.plans.tables import stage_records
+    shared_dir(spark)
     log = read_topic_log(spark, base_dir)
     symbols = read_symbols(spark, base_dir)
     clock = load_clock()
-    decoded = records.decode_records(log).where(
-        F.col("topic").isin(TRADE_TOPIC, BOOK_TOPIC) & ~F.col("decodable")).select(
-        "topic", F.lit("undecodable").alias("reason"))
-    trades = _tick_reasons(records.conform_trade_ticks(log, clock), quality.trade_violations(),
-                           symbols, quality.TRADE_KEY).select(F.lit(TRADE_TOPIC).alias("topic"), "reason")
-    quotes = _tick_reasons(records.conform_book_ticks(log, clock), quality.book_violations(),
-                           symbols, quality.BOOK_KEY).select(F.lit(BOOK_TOPIC).alias("topic"), "reason")
-    return (decoded.unionByName(trades).unionByName(quotes)
-            .where(F.col("reason").isNotNull())
-            .groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records")))
+    trades = stage_records(records.conform_trade_ticks(log, clock, keep_undecodable=True),
+                           quality.trade_violations(), symbols)
+    quotes = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True),
+                           quality.book_violations(), symbols)
+    reasons = (_topic_reasons(trades, quality.TRADE_KEY, TRADE_TOPIC)
+               .unionByName(_topic_reasons(quotes, quality.BOOK_KEY, BOOK_TOPIC)))
+    return reasons.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 # DuckDB statements of what some of these jobs return, over the datasets
