@@ -211,3 +211,13 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
             pair.append(matrix)
         out += pair[0] @ pair[1].T
     return out
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: the smallest
+    ``doc_id``.  Rows that repeat an id count as one document; rows without an
+    id stay."""
+    groups = similar_documents(docs, percent, words)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    stay = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stay.union(docs.where("doc_id is null"))

@@ -1,9 +1,22 @@
 """Corpus jobs over the tables of a folder: each takes the session and the
 folder, reads whole tables and returns one result."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.llm import exact_dedup, line_dedup, mixing, ngram_join
+from tickflow.llm import (
+    exact_dedup,
+    line_dedup,
+    markov,
+    mixing,
+    neighbours,
+    ngram_join,
+    packing,
+    quality,
+    toxicity,
+)
+from tickflow.llm import personal_data as personal
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,3 +41,35 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles."""
     return ngram_join.similar_documents(_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The pieces of all documents in windows of 2048 tokens.  The tokenizer
+    file defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, base_dir, "documents"), tokenizer_file).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, by a network trained on the labels."""
+    return toxicity.toxicity_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding."""
+    return neighbours.nearest(_table(spark, base_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in each document."""
+    return personal.personal_data(_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How good each document is, by a model trained on the labels."""
+    return quality.quality_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each document under a hidden Markov language model."""
+    return markov.language_scores(_table(spark, base_dir, "documents"))
