@@ -11,7 +11,7 @@ from tests.conftest import rows_of
 from tests.helpers import T0, T0_MS, quote, symbols_df, topic_df, topic_row, trade, write_dataset
 from tickflow import schemas
 from tickflow.config import BOOK_TOPIC, TRADE_TOPIC
-from tickflow.plans import symbols, tables, ticks
+from tickflow.plans import storage, symbols, tables, ticks
 from tickflow.plans.runtime import new_run_dir
 
 
@@ -86,3 +86,26 @@ def test_seeding_symbols_twice_adds_nothing(spark, sf):
     assert rows_of(symbols.seed_symbol_dimension(spark, sf, table)) == first
     keys = [r.symbol for r in symbols.seed_symbol_dimension(spark, sf, table).collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_retention_holds_for_tables_of_an_earlier_process(spark, tmp_path):
+    as_of = datetime(2024, 1, 9, tzinfo=timezone.utc)
+    old, new = (trade("BTCUSDT", days * 86_400_000 + 5, i, i, 1) for i, days in ((1, 0), (2, 6)))
+    base = _base(spark, tmp_path, [topic_row(TRADE_TOPIC, 0, old), topic_row(TRADE_TOPIC, 1, new)])
+    stored = tables.MarketTables(new_run_dir(spark, "earlier"))
+    bars = rows_of(tables.load_market_tables(spark, base, stored))
+    storage._CREATED.clear()
+    tables.expire_tables(spark, stored, as_of)
+    assert [r.trade_id for r in tables.read_trades(spark, stored).collect()] == [2]
+    # A late trade of an expired minute is rejected, and its bar stays.
+    late = _base(spark, tmp_path / "late", [topic_row(TRADE_TOPIC, 2, trade("BTCUSDT", 9, 3, 7, 1))])
+    assert rows_of(tables.load_market_tables(spark, late, stored)) == bars
+    reasons = {r.reason for r in spark.read.parquet(stored.quarantine).select("reason").collect()}
+    assert reasons == {"expired"}
+
+
+def test_unfinished_snapshot_is_ignored(spark, tmp_path):
+    stored = tables.MarketTables(str(tmp_path / "stored"))
+    spark.createDataFrame([], schemas.LATEST_TABLE).write.parquet(f"{stored.snapshots}/version=0")
+    (tmp_path / "stored/book_ticker_latest/version=1").mkdir()
+    assert tables.snapshot_versions(spark, stored) == [0]

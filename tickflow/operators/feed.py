@@ -6,7 +6,7 @@ distinct, so the shuffle on frame_id carries a few narrow columns instead of
 the frame text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import RATE_WINDOW_SECONDS, WAIT_BUCKETS
@@ -136,8 +136,9 @@ def rate_anomalies(frames: DataFrame, window_minutes: int = 5, slot_minutes: int
     """Windows whose frame count falls far below the connection's normal
     rate for that time of day.
 
-    Frames are counted per connection and window; windows between a
-    connection's first and last frame with no frame count as zero.  The
+    Frames are counted per connection and window; windows without a frame,
+    from a connection's first frame to the last of the whole log, count as
+    zero, so a connection that never comes back is flagged too.  The
     normal rate of a time-of-day slot is the median window count of that
     slot over all days.  A window is flagged when the normal count is at
     least ``min_expected`` and the window holds less than ``threshold`` of it.
@@ -148,6 +149,8 @@ def rate_anomalies(frames: DataFrame, window_minutes: int = 5, slot_minutes: int
                .groupBy("vendor", "shard", "window_start").agg(F.count(F.lit(1)).alias("frames")))
     span = counted.groupBy("vendor", "shard").agg(
         F.min("window_start").alias("_first"), F.max("window_start").alias("_last"))
+    # One row a connection: few enough for one window over all.
+    span = span.withColumn("_last", F.max("_last").over(Window.partitionBy()))
     grid = span.select("vendor", "shard", F.explode(F.sequence(
         "_first", "_last", F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes)))).alias("window_start"))
     full = grid.join(counted, ["vendor", "shard", "window_start"], "left").fillna(0, ["frames"])

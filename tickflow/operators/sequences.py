@@ -30,14 +30,16 @@ def next_match(rows: DataFrame, group: list, order_col: str, match: Column,
     b = "_bucket"
     payload = F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in carry])
     marked = rows.withColumn(b, _bucket(order_col, width)).withColumn("_match", match)
-    inside = Window.partitionBy(*group, b).orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
+    # Backwards, the next match is the last one so far: a running frame,
+    # which Spark carries from row to row.
+    inside = Window.partitionBy(*group, b).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
     marked = marked.withColumn(
-        "_inside", F.first(F.when(F.col("_match"), payload), ignorenulls=True).over(inside))
+        "_inside", F.last(F.when(F.col("_match"), payload), ignorenulls=True).over(inside))
     firsts = (marked.where(F.col("_match")).groupBy(*group, b)
               .agg(F.min(payload).alias("_first")))
-    later = Window.partitionBy(*group).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*group).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1)
     buckets = (marked.select(*group, b).distinct().join(firsts, [*group, b], "left")
-               .withColumn("_later", F.first("_first", ignorenulls=True).over(later))
+               .withColumn("_later", F.last("_first", ignorenulls=True).over(later))
                .select(*group, b, "_later"))
     return (marked.join(buckets, [*group, b], "left")
             .withColumn(out, F.coalesce("_inside", "_later"))

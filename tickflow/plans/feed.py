@@ -240,7 +240,7 @@ def ingest_frames(spark: SparkSession, base_dir: str, kind: str, topic: str,
     classified = fr.classify(fr.captured_frames(read_frame_log(spark, base_dir), kind))
     routed = route_frames(classified, kind, topic, vendor).dropDuplicates(["frame_id"])
     routed.write.mode("errorifexists").partitionBy("route", "topic").parquet(out_dir)
-    published = spark.read.parquet(out_dir).where(F.col("route") == "published")
+    published = spark.read.schema(routed.schema).parquet(out_dir).where(F.col("route") == "published")
     return decode_published(published, kind)
 
 

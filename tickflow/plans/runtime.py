@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if configured:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -11,8 +11,9 @@ batch's quotes are merged into a new version of the latest-quote snapshot.
 
 import os
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -51,6 +52,10 @@ class MarketTables:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def retention(self) -> str:
+        return os.path.join(self.root, "retention")
+
 
 def new_tables(spark: SparkSession, label: str) -> MarketTables:
     """Stored tables under a new run folder of the shared folder."""
@@ -60,15 +65,17 @@ def new_tables(spark: SparkSession, label: str) -> MarketTables:
 
 # ---------------------------------------------------------------- staging
 
-def stage_records(conformed: DataFrame, violations, symbols: DataFrame) -> DataFrame:
+def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired: Column = None) -> DataFrame:
     """Rows of one topic, undecodable ones included, with ``violations``
     and their first quarantine ``reason`` (null when valid).  Materialized
     once in the shared folder, since both the quarantine and the tables
-    read it."""
+    read it.  Ticks that are ``expired`` on arrival are rejected: their
+    minute's other trades may be gone, so its bar must stay as it is."""
     flagged = quality.with_reference_flags(conformed.withColumn("violations", violations), symbols)
     reason = (F.when(~F.col("decodable"), F.lit("undecodable"))
               .when(F.size("violations") > 0, F.lit("violation"))
-              .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference")))
+              .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference"))
+              .when(F.lit(False) if expired is None else expired, F.lit("expired")))
     return flagged.withColumn("reason", reason).checkpoint(eager=True)
 
 
@@ -124,8 +131,9 @@ def refresh_bars(spark: SparkSession, tables: MarketTables, touched: DataFrame)
 
 
 def snapshot_versions(spark: SparkSession, tables: MarketTables) -> list:
-    """Version numbers of the stored snapshots, ascending."""
-    return sorted(int(v) for v in storage.partition_dates(spark, tables.snapshots, "version"))
+    """Version numbers of the finished snapshots, ascending."""
+    return sorted(int(v) for v in storage.partition_dates(spark, tables.snapshots, "version")
+                  if storage.exists(spark, os.path.join(tables.snapshots, f"version={v}", "_SUCCESS")))
 
 
 def read_snapshot(spark: SparkSession, tables: MarketTables, below: int = None) -> DataFrame:
@@ -162,9 +170,10 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
                clock, batch: str, trades: bool = True, quotes: bool = True, bars: bool = True,
                snapshot: bool = True, version: int = None) -> None:
     """Load one batch of topic records into the stored tables."""
+    expired = F.col("event_ts") <= retained_after(spark, tables)
     if trades:
         staged = stage_records(records.conform_trade_ticks(log, clock, keep_undecodable=True),
-                         quality.trade_violations(), symbols)
+                         quality.trade_violations(), symbols, expired)
         _quarantine(tables, staged, TRADE_TOPIC, batch)
         valid = _valid_trades(staged).checkpoint(eager=True)
         storage.append_new_keys(spark, valid, tables.trades, schemas.TRADES_TABLE,
@@ -174,7 +183,7 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
             refresh_bars(spark, tables, touched)
     if quotes:
         staged = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True),
-                         quality.book_violations(), symbols)
+                         quality.book_violations(), symbols, expired)
         _quarantine(tables, staged, BOOK_TOPIC, batch)
         valid = _valid_quotes(staged).checkpoint(eager=True)
         storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
@@ -188,14 +197,23 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
             write_snapshot(spark, tables, merged, version)
 
 
+def retained_after(spark: SparkSession, tables: MarketTables):
+    """The latest instant up to which raw ticks have been expired."""
+    marks = storage.read_table(spark, tables.retention, "expired_us bigint")
+    latest = marks.agg(F.max("expired_us")).first()[0]
+    return F.timestamp_micros(F.lit(latest if latest is not None else -(1 << 62)))
+
+
 def read_trades(spark: SparkSession, tables: MarketTables) -> DataFrame:
     """The stored raw trade table without its partition column."""
-    return storage.read_table(spark, tables.trades, schemas.TRADES_TABLE).select(*schemas.TRADE_COLUMNS)
+    return storage.read_table(spark, tables.trades, schemas.TRADES_TABLE).where(
+        F.col("event_ts") > retained_after(spark, tables)).select(*schemas.TRADE_COLUMNS)
 
 
 def read_quotes(spark: SparkSession, tables: MarketTables) -> DataFrame:
     """The stored raw quote table without its partition column."""
-    return storage.read_table(spark, tables.quotes, schemas.BOOK_TABLE).select(*schemas.BOOK_COLUMNS)
+    return storage.read_table(spark, tables.quotes, schemas.BOOK_TABLE).where(
+        F.col("event_ts") > retained_after(spark, tables)).select(*schemas.BOOK_COLUMNS)
 
 
 def read_bars(spark: SparkSession, tables: MarketTables) -> DataFrame:
@@ -268,9 +286,13 @@ def merge_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expire_tables(spark: SparkSession, tables: MarketTables, as_of, hours: int = RETENTION_HOURS) -> None:
-    """Delete raw ticks with event_ts + hours <= as_of: emptied dates are
-    dropped and the boundary date is rewritten.  Bars and snapshots stay."""
+    """Expire raw ticks with event_ts + hours <= as_of.  The cutoff is stored
+    with the tables, so from then on no process reads such ticks or loads
+    more of them.  Their files are removed where this run made them: emptied
+    dates are dropped and the boundary date is rewritten.  Bars and snapshots
+    stay."""
     cutoff = quality.retention_cutoff(as_of, hours)
+    spark.range(1).select(F.unix_micros(cutoff).alias("expired_us")).write.mode("append").parquet(tables.retention)
     cutoff_day = spark.range(1).select(utc_date(cutoff).cast("string")).first()[0]
     for path, schema in ((tables.trades, schemas.TRADES_TABLE), (tables.quotes, schemas.BOOK_TABLE)):
         dates = storage.partition_dates(spark, path, "event_date")
@@ -305,6 +327,12 @@ def _log_days(log: DataFrame) -> list:
     return sorted(storage.touched_values(log.select(utc_date(F.col("log_ts")).alias("d")), "d"))
 
 
+def _on_day(log: DataFrame, day) -> DataFrame:
+    """Records logged on a UTC day, by a range that reaches the scan."""
+    start, end = (utc_ts(f"{d}T00:00:00Z") for d in (day, day + timedelta(days=1)))
+    return log.where((F.col("log_ts") >= start) & (F.col("log_ts") < end))
+
+
 def batch_replay_load(spark: SparkSession, base_dir: str, stop_after: int = 3) -> DataFrame:
     """Load the log day by day; after ``stop_after`` batches the job stops,
     restarts from the stored tables alone and loads the last batch again.
@@ -312,12 +340,11 @@ def batch_replay_load(spark: SparkSession, base_dir: str, stop_after: int = 3) -
     tables = new_tables(spark, "replay")
     log, symbols = read_topic_log(spark, base_dir), read_symbols(spark, base_dir)
     days = _log_days(log)
-    day_of = utc_date(F.col("log_ts"))
 
     def run(from_index: int, to_index: int) -> None:
         clock = load_clock()
         for i in range(from_index, to_index):
-            load_batch(spark, tables, log.where(day_of == F.lit(days[i])), symbols, clock, str(days[i]))
+            load_batch(spark, tables, _on_day(log, days[i]), symbols, clock, str(days[i]))
 
     run(0, min(stop_after, len(days)))
     # Restart: a new run keeps nothing in memory and repeats the last batch.
@@ -331,8 +358,7 @@ def daily_incremental_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     of earlier days.  Returns the bars after the last day."""
     tables = new_tables(spark, "daily")
     log, symbols, clock = read_topic_log(spark, base_dir), read_symbols(spark, base_dir), load_clock()
-    day_of = utc_date(F.col("log_ts"))
     for day in _log_days(log):
-        load_batch(spark, tables, log.where(day_of == F.lit(day)), symbols, clock, str(day),
+        load_batch(spark, tables, _on_day(log, day), symbols, clock, str(day),
                    quotes=False)
     return read_bars(spark, tables)

@@ -28,6 +28,10 @@ from tickflow.streaming.runner import batch_writer, checkpoint_of, run_to_end
 
 JOURNAL_COLUMNS = ["frame_id", "vendor", "kind", "shard", "recv_ts", "status", "accepted",
                    "reject_reason", "raw", "recv_date", "batch_id"]
+# Declared, since a micro-batch without frames leaves no file to infer it from.
+JOURNAL_SCHEMA = ("frame_id bigint, vendor string, kind string, shard string, recv_ts timestamp, status string, "
+                  "accepted boolean, reject_reason string, raw string, recv_date date, batch_id bigint")
+SINK_SCHEMA = "frame_id bigint, key binary, value binary, route string, topic string, batch_id bigint"
 
 
 def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal: str) -> DataFrame:
@@ -45,14 +49,14 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
     rows = rows.checkpoint(eager=True)
     dates = storage.touched_values(rows, "recv_date")
     if storage.exists(spark, journal) and dates:
-        seen = (spark.read.parquet(journal).where(F.col("recv_date").isin(dates)
+        seen = (spark.read.schema(JOURNAL_SCHEMA).parquet(journal).where(F.col("recv_date").isin(dates)
                                                   & (F.col("batch_id") < batch_id)).select("frame_id"))
         # Scan the journal against this batch's ids rather than shuffling it.
         known = seen.join(rows.select("frame_id"), "frame_id", "left_semi")
         rows = rows.join(known, "frame_id", "left_anti")
     (rows.select(*JOURNAL_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("recv_date", "batch_id").parquet(journal))
-    return spark.read.parquet(journal).where(F.col("batch_id") == batch_id)
+    return spark.read.schema(JOURNAL_SCHEMA).parquet(journal).where(F.col("batch_id") == batch_id)
 
 
 def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool = False,
@@ -77,7 +81,7 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("route", "topic", "batch_id").parquet(sink))
             if kafka_options:
-                published = spark.read.parquet(sink).where(
+                published = spark.read.schema(SINK_SCHEMA).parquet(sink).where(
                     (F.col("route") == "published") & (F.col("topic") == topic) & (F.col("batch_id") == batch_id))
                 published.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
 
@@ -90,7 +94,7 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
                checkpoint_of(run, "ingest"))
     if not storage.exists(spark, sink):
         return spark.createDataFrame([], "frame_id bigint, topic string, key binary, value binary")
-    return spark.read.parquet(sink).where(F.col("route") == "published").select(
+    return spark.read.schema(SINK_SCHEMA).parquet(sink).where(F.col("route") == "published").select(
         "frame_id", "topic", "key", "value")
 
 
@@ -103,7 +107,7 @@ def stream_reject_counts(spark: SparkSession, base_dir: str,
     stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger)
     run_to_end(lambda: stream.writeStream.foreachBatch(
         batch_writer(lambda b, i: journal_frames(spark, b, i, journal))), checkpoint_of(run, "rejects"))
-    rows = spark.read.parquet(journal) if storage.exists(spark, journal) else None
+    rows = spark.read.schema(JOURNAL_SCHEMA).parquet(journal) if storage.exists(spark, journal) else None
     if rows is None:
         return spark.createDataFrame([], "kind string, shard string, reject_reason string, rejected bigint")
     return (rows.where((F.col("status") == "frame") & ~F.col("accepted"))
@@ -126,7 +130,7 @@ def stream_shard_rates(spark: SparkSession, base_dir: str, width_seconds: int =
         dates = storage.touched_values(touched, "recv_date")
         if not dates:
             return
-        frames = (spark.read.parquet(journal).where(F.col("recv_date").isin(dates))
+        frames = (spark.read.schema(JOURNAL_SCHEMA).parquet(journal).where(F.col("recv_date").isin(dates))
                   .withColumn("window_start", floor_ts(F.col("recv_ts"), width_us))
                   .join(touched.drop("recv_date"), ["vendor", "shard", "window_start"], "left_semi"))
         from tickflow.operators import feed
