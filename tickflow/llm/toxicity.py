@@ -159,7 +159,7 @@ def fit_network(inputs: np.ndarray, counts: np.ndarray, labels: np.ndarray, turn
         chosen = order[rank < np.where(labels[owner[order]] == 1, 1, 2)]
         clean = np.flatnonzero(labels[owner] == 0)
         chosen = rng.permutation(np.concatenate([chosen, rng.choice(clean, min(len(clean), len(counts)), replace=False)]))
-        for batch in np.array_split(chosen, -(-len(chosen) // 256)):
+        for batch in np.array_split(chosen, -(-len(chosen) // min(256, max(16, len(chosen) // 16)))):
             step += 1
             for name, slope in net.gradient(window_buckets(inputs, counts, starts[batch], owner[batch]), labels[owner[batch]]).items():
                 first, second = moment[name]
