@@ -104,3 +104,10 @@ def test_payload_keys_are_sorted_by_code_point(spark):
     out = fr.unwrap_frame_payloads(frames_df(spark, [raw, "[]", "{"], "book")).collect()
     by_id = {r.frame_id: (r.outcome, r.payload_keys) for r in out}
     assert by_id == {1: ("ok", ["A", "B", "_", "a", "b"]), 2: ("bad_payload", None), 3: ("bad_json", None)}
+
+
+def test_only_whole_json_texts_parse(spark):
+    broken = [BASE + " word", BASE + "}", BASE + "]", BASE + " " + BASE, BASE + ",", ""]
+    repeated = BASE[:-1] + ',"p":"7"}'
+    assert reasons(spark, [*broken, f" {repeated}\n"]) == {i + 1: "bad_json" for i in range(len(broken))} | {len(broken) + 1: None}
+    assert [r.price for r in normalized(spark, [repeated]).values()] == [7.0]

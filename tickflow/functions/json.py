@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse(text: Column) -> Column:
-    """Variant of a JSON text, or null when the text is not JSON."""
-    return F.try_parse_json(text)
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``, the variant of a JSON text; null when it is not JSON.
+
+    The text is parsed once, as the first element of an array that ends in the
+    text's own hash: text after the value, which the parser would ignore, then
+    keeps the hash from its place.  Of repeated keys the last counts, which the
+    session's ``spark.sql.variant.allowDuplicateKeys`` is switched on for.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = materialize(df, _closed=F.try_parse_json(closed))
+    whole = F.try_variant_get("_closed", "$[1]", "bigint") == mark
+    value = F.when(whole, F.try_variant_get("_closed", "$[0]", "variant"))
+    return materialize(parsed, **{name: value}).drop("_closed")
 
 
 def field(v: Column, name: str) -> Column:

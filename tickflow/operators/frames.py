@@ -42,7 +42,7 @@ def decode(frames: DataFrame) -> DataFrame:
     a one-row generator, which filters and projections above are not
     rewritten through, so later predicates read the parsed value instead of
     re-parsing the text."""
-    parsed = J.materialize(frames, message=J.parse(F.col("raw")))
+    parsed = J.with_parsed(frames, F.col("raw"), "message")
     unwrapped = J.materialize(parsed, payload=J.unwrap(F.col("message")))
     return J.materialize(
         unwrapped,

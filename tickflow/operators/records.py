@@ -57,13 +57,12 @@ def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,
     ``decodable`` is true when the value is UTF-8 JSON text of an object.
     Fields are read by exact name; those of the other record kind are null.
     """
-    v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
     is_trade = (F.col("topic") == trade_topic) & F.col("decodable")
     is_book = (F.col("topic") == book_topic) & F.col("decodable")
     both = F.col("decodable") & ((F.col("topic") == trade_topic) | (F.col("topic") == book_topic))
     rv = F.col("v")
     return (
-        J.materialize(parsed_values(log, v), decodable=J.is_object(F.col("v")))
+        J.materialize(parsed_values(log), decodable=J.is_object(F.col("v")))
         .select(
             "topic",
             "log_partition",
@@ -87,13 +86,10 @@ def decode_records(log: DataFrame, trade_topic: str = TRADE_TOPIC,
     )
 
 
-def parsed_values(log: DataFrame, v=None) -> DataFrame:
+def parsed_values(log: DataFrame) -> DataFrame:
     """Add ``v``, the variant of each record value (null when the value is
-    not UTF-8 JSON).  The value is parsed once per row: ``v`` comes out of a
-    one-row generator, which later filters are not rewritten through."""
-    if v is None:
-        v = J.parse(F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")))
-    return J.materialize(log, v=v)
+    not UTF-8 JSON)."""
+    return J.with_parsed(log, F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string")), "v")
 
 
 def _decoded_topic(log: DataFrame, topic: str, keep_undecodable: bool = False) -> DataFrame:
