@@ -77,3 +77,12 @@ def test_day_by_day_loads_equal_full_loads(spark, data_root):
     assert rows_of(replayed) == rows_of(ticks.dedup_trade_ticks(spark, small), replayed.columns)
     daily = tables.daily_incremental_bars(spark, small)
     assert rows_of(daily) == rows_of(ticks.minute_ohlcv_bars(spark, small))
+
+
+def test_rejected_frames_are_stored_with_their_text(spark, sf, tmp_path):
+    out = str(tmp_path / "split")
+    split = {r.frame_id: r.reject_reason for r in feed.split_frame_rejects(spark, sf, out).collect()}
+    stored = spark.read.parquet(out).where("not accepted").collect()
+    assert {r.frame_id: r.reject_reason for r in stored} == {i: reason for i, reason in split.items() if reason}
+    raw = {r.frame_id: r.raw for r in feed.read_frames(spark, sf).where("status = 'frame'").collect()}
+    assert stored and all(r.raw == raw[r.frame_id] for r in stored)

@@ -102,11 +102,12 @@ def split_frame_rejects(frames: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_frames(classified: DataFrame) -> DataFrame:
-    """Rejected frames with their text and reason, for the quarantine sink."""
-    return classified.where(~F.col("accepted")).select(
-        "frame_id", "vendor", "kind", "shard", "recv_ts", "raw", "reject_reason"
-    )
+def split_with_texts(classified: DataFrame) -> DataFrame:
+    """Every classified frame with its reject reason; the rejected ones keep
+    their text, so that they can be inspected."""
+    return classified.select(
+        "frame_id", "vendor", "kind", "shard", "recv_ts", "accepted", "reject_reason",
+        F.when(~F.col("accepted"), F.col("raw")).alias("raw"))
 
 
 @lru_cache(maxsize=None)

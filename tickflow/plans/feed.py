@@ -23,9 +23,16 @@ def unwrap_frame_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return fr.unwrap_frame_payloads(read_frame_log(spark, base_dir)).dropDuplicates(["frame_id"])
 
 
-def split_frame_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reject reason (or acceptance) of every captured frame."""
-    return fr.split_frame_rejects(read_frame_log(spark, base_dir)).dropDuplicates(["frame_id"])
+def split_frame_rejects(spark: SparkSession, base_dir: str, out_dir: str = None) -> DataFrame:
+    """One row per captured frame with its reject reason, if any.  The split
+    is stored in a new folder, where ``accepted=false`` is the quarantine: the
+    rejected frames with their text and reason."""
+    from tickflow.plans.runtime import new_run_dir
+    split = fr.split_with_texts(fr.classify(fr.captured_frames(read_frame_log(spark, base_dir))))
+    split = split.dropDuplicates(["frame_id"])
+    out_dir = out_dir or new_run_dir(spark, "frame-split")
+    split.write.mode("errorifexists").partitionBy("accepted").parquet(out_dir)
+    return spark.read.schema(split.schema).parquet(out_dir).select("frame_id", "kind", "shard", "accepted", "reject_reason")
 
 
 def normalize_trade_frames(spark: SparkSession, base_dir: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
