@@ -9,6 +9,7 @@ documents most like it, which fill the window in turn.
 import json
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,12 @@ class TokenIds:
             return first + b"".join(map(known.__getitem__, words[1:]))
 
 
+@lru_cache(maxsize=1)
+def token_ids(tokenizer_file: str) -> TokenIds:
+    """The encoder of a file, which the tasks of a worker process share."""
+    return TokenIds(tokenizer_file)
+
+
 def _likeness_key(ids: np.ndarray) -> int:
     """The least hash of pairs of ids, which like texts tend to share."""
     pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
@@ -143,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     that repeat are packed each.  ``tokenizer_file`` must exist on executors.
     """
     def tokenized(batches):
-        ids_of = TokenIds(tokenizer_file)
+        ids_of = token_ids(tokenizer_file)
         for batch in batches:
             column = batch.column("text")
             for first in range(0, len(batch), 256):
