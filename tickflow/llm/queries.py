@@ -4,6 +4,7 @@ folder, reads whole tables and returns one result."""
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.llm import (
     exact_dedup,
@@ -14,7 +15,9 @@ from tickflow.llm import (
     ngram_join,
     packing,
     quality,
+    secrets,
     toxicity,
+    whitening,
 )
 from tickflow.llm import personal_data as personal
 
@@ -73,3 +76,26 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of each document under a hidden Markov language model."""
     return markov.language_scores(_table(spark, base_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Secrets in each document: how many of each known format, a digest of
+    these, and all spans as ``kind:start:end``.  The tokenizer file defaults as
+    in :func:`packed_documents`."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = secrets.secret_spans(_table(spark, base_dir, "documents"), tokenizer_file)
+
+    def named(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    known = secrets.KINDS[:3]
+    counts = [F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in known]
+    return found.select("doc_id", *counts, F.sha2(named(of_kinds(*known)), 256).alias("base_sha256"), named(F.col("secrets")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components, at variance 1."""
+    return whitening.whitened(_table(spark, base_dir, "embeddings"))
