@@ -94,18 +94,21 @@ def test_retention_holds_for_tables_of_an_earlier_process(spark, tmp_path):
     base = _base(spark, tmp_path, [topic_row(TRADE_TOPIC, 0, old), topic_row(TRADE_TOPIC, 1, new)])
     stored = tables.MarketTables(new_run_dir(spark, "earlier"))
     bars = rows_of(tables.load_market_tables(spark, base, stored))
-    storage._CREATED.clear()
-    tables.expire_tables(spark, stored, as_of)
+    storage._WRITTEN.clear()
+    left = tables.expire_tables(spark, stored, as_of)
     assert [r.trade_id for r in tables.read_trades(spark, stored).collect()] == [2]
+    assert len(left) == 1 and storage.exists(spark, left[0])  # for its owner to remove
     # A late trade of an expired minute is rejected, and its bar stays.
     late = _base(spark, tmp_path / "late", [topic_row(TRADE_TOPIC, 2, trade("BTCUSDT", 9, 3, 7, 1))])
     assert rows_of(tables.load_market_tables(spark, late, stored)) == bars
-    reasons = {r.reason for r in spark.read.parquet(stored.quarantine).select("reason").collect()}
-    assert reasons == {"expired"}
+    assert [(r.reason, r.log_offset) for r in tables.read_quarantine(spark, stored).collect()] == [("expired", 2)]
 
 
-def test_unfinished_snapshot_is_ignored(spark, tmp_path):
-    stored = tables.MarketTables(str(tmp_path / "stored"))
-    spark.createDataFrame([], schemas.LATEST_TABLE).write.parquet(f"{stored.snapshots}/version=0")
-    (tmp_path / "stored/book_ticker_latest/version=1").mkdir()
-    assert tables.snapshot_versions(spark, stored) == [0]
+def test_unfinished_write_is_ignored(spark, tmp_path):
+    path, row = str(tmp_path / "latest"), spark.createDataFrame([("BTCUSDT",)], "symbol string")
+    storage.replace_table(spark, row, path, row.schema)
+    storage.write_parts(spark, row, path, row.schema)  # a stop before the switch
+    assert storage.read_table(spark, path, row.schema).count() == 1
+    assert len(storage.superseded(spark, path)) == 1
+    assert storage.reclaim(spark, path) == [] == storage.superseded(spark, path)
+    assert storage.read_table(spark, path, row.schema).count() == 1

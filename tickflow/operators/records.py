@@ -132,22 +132,23 @@ def _book_row_columns() -> tuple:
 
 
 def conform_trade_ticks(log: DataFrame, ingest_ts, topic: str = TRADE_TOPIC,
-                        keep_undecodable: bool = False) -> DataFrame:
+                        keep_undecodable: bool = False, carried: tuple = ()) -> DataFrame:
     """Trade records as trade-table rows: epoch-ms time and its instant,
     DECIMAL(38,18) price and size taken from the JSON spelling (null when
     null, NaN, infinite or at least 1e20), and the load's start time.
     Nothing is dropped or checked.  With ``keep_undecodable`` the records
-    that are not JSON objects stay too, flagged by ``decodable``."""
-    extra = ["decodable"] if keep_undecodable else []
+    that are not JSON objects stay too, flagged by ``decodable``; columns of
+    the log named in ``carried`` are kept."""
+    extra = [*carried, *(["decodable"] if keep_undecodable else [])]
     return _decoded_topic(log, topic, keep_undecodable).select(
         "log_partition", "log_offset", "log_ts", *_trade_row_columns(), ingest_ts.alias("ingest_ts"), *extra)
 
 
 def conform_book_ticks(log: DataFrame, ingest_ts, topic: str = BOOK_TOPIC,
-                       keep_undecodable: bool = False) -> DataFrame:
+                       keep_undecodable: bool = False, carried: tuple = ()) -> DataFrame:
     """Quote records as quote-table rows, by the rules of
     :func:`conform_trade_ticks`."""
-    extra = ["decodable"] if keep_undecodable else []
+    extra = [*carried, *(["decodable"] if keep_undecodable else [])]
     return _decoded_topic(log, topic, keep_undecodable).select(
         "log_partition", "log_offset", "log_ts", *_book_row_columns(), ingest_ts.alias("ingest_ts"), *extra)
 

@@ -71,11 +71,11 @@ def insert_missing(spark: SparkSession, table_dir: str, candidates: DataFrame, k
                    schema) -> DataFrame:
     """Append candidate rows whose key the stored table lacks; an existing
     row wins and re-running adds nothing.  Returns the table read back."""
-    from tickflow.plans.storage import read_table
-    current = read_table(spark, table_dir, schema)
+    from tickflow.plans.storage import read_folder
+    current = read_folder(spark, table_dir, schema)
     fresh = sym.missing_dimension_rows(current, candidates.dropDuplicates([key]), key)
     fresh.select(*schema.fieldNames()).write.mode("append").parquet(table_dir)
-    return read_table(spark, table_dir, schema)
+    return read_folder(spark, table_dir, schema)
 
 
 def seed_symbol_dimension(spark: SparkSession, base_dir: str, table_dir: str = None) -> DataFrame:

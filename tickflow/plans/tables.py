@@ -6,12 +6,14 @@ and quotes are de-duplicated within the batch and appended only when their
 key is new, so replaying a batch adds nothing.  The minutes the batch's
 valid trades touch are recomputed from the stored trades (taken before
 known keys are dropped, so a retried batch repairs stale bars), and the
-batch's quotes are merged into a new version of the latest-quote snapshot.
+batch's quotes are merged into the stored latest quotes.
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from tickflow.plans.runtime import load_clock, new_run_dir, prepare_writes
 from tickflow.sources.tables import (read_bar_history, read_quote_snapshot, read_symbols,
                                      read_topic_log)
 
+# Order of rows within the files of a date.
+TICK_ORDER = ["symbol", "event_ts"]
+BAR_ORDER = ["symbol", "bucket_minute"]
+
 
 @dataclass(frozen=True)
 class MarketTables:
@@ -52,10 +58,6 @@ class MarketTables:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
-    @property
-    def retention(self) -> str:
-        return os.path.join(self.root, "retention")
-
 
 def new_tables(spark: SparkSession, label: str) -> MarketTables:
     """Stored tables under a new run folder of the shared folder."""
@@ -65,44 +67,37 @@ def new_tables(spark: SparkSession, label: str) -> MarketTables:
 
 # ---------------------------------------------------------------- staging
 
-def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired: Column = None) -> DataFrame:
+def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired: Column) -> DataFrame:
     """Rows of one topic, undecodable ones included, with ``violations``
-    and their first quarantine ``reason`` (null when valid).  Materialized
-    once in the shared folder, since both the quarantine and the tables
-    read it.  Ticks that are ``expired`` on arrival are rejected: their
-    minute's other trades may be gone, so its bar must stay as it is."""
+    and their first quarantine ``reason`` (null when valid); only rejected
+    ones keep ``key`` and ``value``.  Materialized once in the shared folder,
+    since both the quarantine and the tables read it.  Ticks that are
+    ``expired`` on arrival are rejected: their minute's other trades may be
+    gone, so its bar must stay as it is."""
     flagged = quality.with_reference_flags(conformed.withColumn("violations", violations), symbols)
     reason = (F.when(~F.col("decodable"), F.lit("undecodable"))
               .when(F.size("violations") > 0, F.lit("violation"))
               .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference"))
-              .when(F.lit(False) if expired is None else expired, F.lit("expired")))
-    return flagged.withColumn("reason", reason).checkpoint(eager=True)
-
-
-def _quarantine(tables: MarketTables, staged: DataFrame, topic: str, batch: str) -> None:
-    """Write the batch's rejected records with their reasons; a rerun of
-    the batch replaces its own partition."""
-    rejected = staged.where(F.col("reason").isNotNull()).select(
-        F.lit(topic).alias("topic"), F.lit(batch).alias("batch"), "log_partition", "log_offset",
-        "log_ts", "reason", F.when(F.col("decodable"), F.col("violations")).alias("violations"))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "batch").parquet(tables.quarantine))
+              .when(expired, F.lit("expired")))
+    staged = flagged.withColumn("reason", reason)
+    for column in ("key", "value"):
+        staged = staged.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
+    return staged.checkpoint(eager=True)
 
 
-def _valid_trades(staged: DataFrame) -> DataFrame:
-    valid = staged.where(F.col("reason").isNull())
-    cols = quality.TRADE_KEY + ["event_time_ms", "price", "qty", "is_buyer_maker", "ingest_ts",
-                                "log_ts", "log_partition", "log_offset"]
-    out = quality.earliest_per_key(valid, quality.TRADE_KEY, quality.ARRIVAL, cols)
-    return out.withColumn("event_date", utc_date(F.col("event_ts")))
+def _rejected(staged: DataFrame, topic: str) -> DataFrame:
+    return (staged.where(F.col("reason").isNotNull())
+            .withColumn("topic", F.lit(topic))
+            .withColumn("violations", F.when(F.col("decodable"), F.col("violations")))
+            .select(*schemas.QUARANTINE_TABLE.fieldNames()))
 
 
-def _valid_quotes(staged: DataFrame) -> DataFrame:
+def _valid_ticks(staged: DataFrame, key: list, schema) -> DataFrame:
+    """One row per table key, the earliest arrival winning."""
     valid = staged.where(F.col("reason").isNull())
-    cols = quality.BOOK_KEY + ["event_time_ms", "bid_price", "bid_qty", "ask_price", "ask_qty",
-                               "ingest_ts", "log_ts", "log_partition", "log_offset"]
-    out = quality.earliest_per_key(valid, quality.BOOK_KEY, quality.ARRIVAL, cols)
-    return out.withColumn("event_date", utc_date(F.col("event_ts")))
+    cols = [c for c in schema.fieldNames() if c != "event_date"] + ["log_ts"]
+    return (quality.earliest_per_key(valid, key, quality.ARRIVAL, cols)
+            .withColumn("event_date", utc_date(F.col("event_ts"))).checkpoint(eager=True))
 
 
 # ------------------------------------------------------------------ tables
@@ -116,34 +111,14 @@ def refresh_bars(spark: SparkSession, tables: MarketTables, touched: DataFrame)
     dates = storage.touched_values(touched, "bar_date")
     if not dates:
         return
-    trades = (storage.read_table(spark, tables.trades, schemas.TRADES_TABLE)
-              .where(F.col("event_date").isin(dates))
+    trades = (storage.read_table(spark, tables.trades, schemas.TRADES_TABLE, dates)
               .withColumn("bucket_minute", floor_ts(F.col("event_ts"), MICROS_PER_MINUTE)))
     fresh = market.minute_bars(trades.join(touched, ["vendor", "symbol", "bucket_minute"], "left_semi"))
-    kept = (storage.read_table(spark, tables.bars, schemas.BARS_TABLE)
-            .where(F.col("bar_date").isin(dates))
+    kept = (storage.read_table(spark, tables.bars, schemas.BARS_TABLE, dates)
             .join(touched, ["vendor", "symbol", "bucket_minute"], "left_anti"))
-    rows = (fresh.withColumn("bar_date", utc_date(F.col("bucket_minute")))
-            .select(*schemas.BARS_TABLE.fieldNames())
-            .unionByName(kept.select(*schemas.BARS_TABLE.fieldNames())))
-    storage.overwrite_dates(spark, rows.checkpoint(eager=True), tables.bars, schemas.BARS_TABLE,
-                            "bar_date", ["symbol", "bucket_minute"])
-
-
-def snapshot_versions(spark: SparkSession, tables: MarketTables) -> list:
-    """Version numbers of the finished snapshots, ascending."""
-    return sorted(int(v) for v in storage.partition_dates(spark, tables.snapshots, "version")
-                  if storage.exists(spark, os.path.join(tables.snapshots, f"version={v}", "_SUCCESS")))
-
-
-def read_snapshot(spark: SparkSession, tables: MarketTables, below: int = None) -> DataFrame:
-    """The newest snapshot version (the newest below ``below`` when given);
-    empty when there is none."""
-    versions = [v for v in snapshot_versions(spark, tables) if below is None or v < below]
-    if not versions:
-        return spark.createDataFrame([], schemas.LATEST_TABLE)
-    path = os.path.join(tables.snapshots, f"version={versions[-1]}")
-    return spark.read.schema(schemas.LATEST_TABLE).parquet(path)
+    rows = fresh.withColumn("bar_date", utc_date(F.col("bucket_minute"))).select(
+        *schemas.BARS_TABLE.fieldNames()).unionByName(kept)
+    storage.replace_values(spark, rows, tables.bars, schemas.BARS_TABLE, "bar_date", dates, BAR_ORDER)
 
 
 def merge_snapshot(snapshot: DataFrame, quotes: DataFrame, ingest_ts) -> DataFrame:
@@ -159,61 +134,74 @@ def merge_snapshot(snapshot: DataFrame, quotes: DataFrame, ingest_ts) -> DataFra
                             [f for f in fields if f not in ("vendor", "symbol")]).select(*fields)
 
 
-def write_snapshot(spark: SparkSession, tables: MarketTables, rows: DataFrame, version: int) -> str:
-    """Write a snapshot version to its own folder; earlier versions stay."""
-    path = os.path.join(tables.snapshots, f"version={version}")
-    rows.select(*schemas.LATEST_TABLE.fieldNames()).write.mode("overwrite").parquet(path)
-    return path
+def update_snapshot(spark: SparkSession, tables: MarketTables, quotes: DataFrame, clock) -> None:
+    """Merge valid quotes into the stored latest quotes."""
+    merged = merge_snapshot(read_snapshot(spark, tables), quotes, clock)
+    storage.replace_table(spark, merged, tables.snapshots, schemas.LATEST_TABLE)
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """What a load made of each topic's records: all of them with their
+    ``reason`` (null when valid), and the parts of the raw tables it added."""
+
+    staged: dict
+    parts: dict
 
 
 def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbols: DataFrame,
                clock, batch: str, trades: bool = True, quotes: bool = True, bars: bool = True,
-               snapshot: bool = True, version: int = None) -> None:
-    """Load one batch of topic records into the stored tables."""
-    expired = F.col("event_ts") <= retained_after(spark, tables)
+               snapshot: bool = True, carried: tuple = (), settles: Callable = None) -> Loaded:
+    """Load one batch of topic records into the stored tables.
+
+    Repeating a batch, also one that stopped halfway, adds nothing: known keys
+    stay as they are, bars and latest quotes are computed anew, and the
+    batch's rejected records, written last, replace those of its earlier try
+    and the quarantined parts that it ``settles``.
+    """
+    carried = ("key", "value", *carried)
+    staged, parts, rejected = {}, {}, []
     if trades:
-        staged = stage_records(records.conform_trade_ticks(log, clock, keep_undecodable=True),
-                         quality.trade_violations(), symbols, expired)
-        _quarantine(tables, staged, TRADE_TOPIC, batch)
-        valid = _valid_trades(staged).checkpoint(eager=True)
-        storage.append_new_keys(spark, valid, tables.trades, schemas.TRADES_TABLE,
-                                quality.TRADE_KEY, "event_date", ["symbol", "event_ts"])
+        closed = F.timestamp_micros(F.lit(expired_until(spark, tables.trades)))
+        expired = floor_ts(F.col("event_ts"), MICROS_PER_MINUTE) <= closed
+        rows = stage_records(records.conform_trade_ticks(log, clock, keep_undecodable=True, carried=carried),
+                             quality.trade_violations(), symbols, expired)
+        valid = _valid_ticks(rows, quality.TRADE_KEY, schemas.TRADES_TABLE)
+        parts[TRADE_TOPIC] = storage.append_new_keys(spark, valid, tables.trades, schemas.TRADES_TABLE,
+                                                     quality.TRADE_KEY, "event_date", TICK_ORDER)
         if bars:
-            touched = valid.withColumn("bucket_minute", floor_ts(F.col("event_ts"), MICROS_PER_MINUTE))
-            refresh_bars(spark, tables, touched)
+            refresh_bars(spark, tables, valid.withColumn("bucket_minute", floor_ts(F.col("event_ts"), MICROS_PER_MINUTE)))
+        staged[TRADE_TOPIC] = rows
+        rejected.append(_rejected(rows, TRADE_TOPIC))
     if quotes:
-        staged = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True),
-                         quality.book_violations(), symbols, expired)
-        _quarantine(tables, staged, BOOK_TOPIC, batch)
-        valid = _valid_quotes(staged).checkpoint(eager=True)
-        storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
-                                quality.BOOK_KEY, "event_date", ["symbol", "event_ts"])
+        expired = F.col("event_ts") <= F.timestamp_micros(F.lit(expired_until(spark, tables.quotes)))
+        rows = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True, carried=carried),
+                             quality.book_violations(), symbols, expired)
+        valid = _valid_ticks(rows, quality.BOOK_KEY, schemas.BOOK_TABLE)
+        parts[BOOK_TOPIC] = storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
+                                                    quality.BOOK_KEY, "event_date", TICK_ORDER)
         if snapshot:
-            # A retried batch rewrites its own version from the one before it.
-            if version is None:
-                versions = snapshot_versions(spark, tables)
-                version = versions[-1] + 1 if versions else 0
-            merged = merge_snapshot(read_snapshot(spark, tables, below=version), valid, clock)
-            write_snapshot(spark, tables, merged, version)
+            update_snapshot(spark, tables, valid, clock)
+        staged[BOOK_TOPIC] = rows
+        rejected.append(_rejected(rows, BOOK_TOPIC))
+    storage.replace_batch(spark, reduce(DataFrame.unionByName, rejected), tables.quarantine,
+                          schemas.QUARANTINE_TABLE, "reason", batch, settles)
+    return Loaded(staged, parts)
 
 
-def retained_after(spark: SparkSession, tables: MarketTables):
-    """The latest instant up to which raw ticks have been expired."""
-    marks = storage.read_table(spark, tables.retention, "expired_us bigint")
-    latest = marks.agg(F.max("expired_us")).first()[0]
-    return F.timestamp_micros(F.lit(latest if latest is not None else -(1 << 62)))
+def expired_until(spark: SparkSession, path: str) -> int:
+    """Epoch microseconds up to which a raw table's ticks have expired."""
+    return storage.notes(spark, path).get("expired_us", -(1 << 62))
 
 
 def read_trades(spark: SparkSession, tables: MarketTables) -> DataFrame:
-    """The stored raw trade table without its partition column."""
-    return storage.read_table(spark, tables.trades, schemas.TRADES_TABLE).where(
-        F.col("event_ts") > retained_after(spark, tables)).select(*schemas.TRADE_COLUMNS)
+    """The stored raw trade table without its upkeep columns."""
+    return storage.read_table(spark, tables.trades, schemas.TRADES_TABLE).select(*schemas.TRADE_COLUMNS)
 
 
 def read_quotes(spark: SparkSession, tables: MarketTables) -> DataFrame:
-    """The stored raw quote table without its partition column."""
-    return storage.read_table(spark, tables.quotes, schemas.BOOK_TABLE).where(
-        F.col("event_ts") > retained_after(spark, tables)).select(*schemas.BOOK_COLUMNS)
+    """The stored raw quote table without its upkeep columns."""
+    return storage.read_table(spark, tables.quotes, schemas.BOOK_TABLE).select(*schemas.BOOK_COLUMNS)
 
 
 def read_bars(spark: SparkSession, tables: MarketTables) -> DataFrame:
@@ -221,6 +209,16 @@ def read_bars(spark: SparkSession, tables: MarketTables) -> DataFrame:
     return storage.read_table(spark, tables.bars, schemas.BARS_TABLE).select(*schemas.BAR_COLUMNS)
 
 
+def read_snapshot(spark: SparkSession, tables: MarketTables) -> DataFrame:
+    """The stored latest quote per vendor and symbol."""
+    return storage.read_table(spark, tables.snapshots, schemas.LATEST_TABLE)
+
+
+def read_quarantine(spark: SparkSession, tables: MarketTables, reasons: list = None) -> DataFrame:
+    """Records set aside, with key, value and reason."""
+    return storage.read_table(spark, tables.quarantine, schemas.QUARANTINE_TABLE, reasons)
+
+
 # -------------------------------------------------------------------- jobs
 
 def load_trade_table(spark: SparkSession, base_dir: str, tables: MarketTables = None) -> DataFrame:
@@ -267,8 +265,9 @@ def refresh_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     recompute exactly the minutes they touch."""
     tables = new_tables(spark, "refresh")
     history = read_bar_history(spark, base_dir).dropDuplicates(["vendor", "symbol", "bucket_minute"])
-    storage.overwrite_dates(spark, history.withColumn("bar_date", utc_date(F.col("bucket_minute"))),
-                            tables.bars, schemas.BARS_TABLE, "bar_date", ["symbol", "bucket_minute"])
+    history = history.withColumn("bar_date", utc_date(F.col("bucket_minute")))
+    storage.commit(spark, tables.bars, added=storage.write_parts(
+        spark, history, tables.bars, schemas.BARS_TABLE, "bar_date", BAR_ORDER))
     load_batch(spark, tables, read_topic_log(spark, base_dir), read_symbols(spark, base_dir),
                load_clock(), "full", quotes=False)
     return read_bars(spark, tables)
@@ -279,32 +278,30 @@ def merge_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, leaving the input snapshot intact."""
     tables = new_tables(spark, "merge")
     stored = read_quote_snapshot(spark, base_dir).dropDuplicates(["vendor", "symbol"])
-    write_snapshot(spark, tables, stored, 0)
+    storage.replace_table(spark, stored, tables.snapshots, schemas.LATEST_TABLE)
     load_batch(spark, tables, read_topic_log(spark, base_dir), read_symbols(spark, base_dir),
                load_clock(), "full", trades=False)
     return read_snapshot(spark, tables)
 
 
-def expire_tables(spark: SparkSession, tables: MarketTables, as_of, hours: int = RETENTION_HOURS) -> None:
-    """Expire raw ticks with event_ts + hours <= as_of.  The cutoff is stored
-    with the tables, so from then on no process reads such ticks or loads
-    more of them.  Their files are removed where this run made them: emptied
-    dates are dropped and the boundary date is rewritten.  Bars and snapshots
-    stay."""
+def expire_tables(spark: SparkSession, tables: MarketTables, as_of, hours: int = RETENTION_HOURS) -> list:
+    """Expire raw ticks with event_ts + hours <= as_of, in tables of any run.
+
+    Each table loses them in one step, which also stores the cutoff, so no
+    later load brings back such ticks or changes the bar of a minute that may
+    have lost trades.  Only the date that the cutoff cuts is rewritten.  Bars
+    and the latest quotes stay.  Files that this run wrote are removed;
+    returns the folders of other runs that no table needs any more.
+    """
     cutoff = quality.retention_cutoff(as_of, hours)
-    spark.range(1).select(F.unix_micros(cutoff).alias("expired_us")).write.mode("append").parquet(tables.retention)
-    cutoff_day = spark.range(1).select(utc_date(cutoff).cast("string")).first()[0]
+    cutoff_us, day = spark.range(1).select(F.unix_micros(cutoff), utc_date(cutoff).cast("string")).first()
+    left = []
     for path, schema in ((tables.trades, schemas.TRADES_TABLE), (tables.quotes, schemas.BOOK_TABLE)):
-        dates = storage.partition_dates(spark, path, "event_date")
-        storage.drop_partitions(spark, path, "event_date", [d for d in dates if d < cutoff_day])
-        if cutoff_day in dates:
-            boundary = (spark.read.schema(schema).parquet(path)
-                        .where(F.col("event_date") == F.lit(cutoff_day).cast("date")))
-            kept = quality.unexpired(boundary, as_of, hours).checkpoint(eager=True)
-            if kept.isEmpty():
-                storage.drop_partitions(spark, path, "event_date", [cutoff_day])
-            else:
-                storage.overwrite_dates(spark, kept, path, schema, "event_date", ["symbol", "event_ts"])
+        kept = quality.unexpired(storage.read_table(spark, path, schema, [day]), as_of, hours)
+        parts = storage.write_parts(spark, kept, path, schema, "event_date", TICK_ORDER)
+        storage.commit(spark, path, lambda p: p.value > day, parts, expired_us=max(cutoff_us, expired_until(spark, path)))
+        left += storage.reclaim(spark, path)
+    return left
 
 
 def expire_raw_ticks(spark: SparkSession, base_dir: str, as_of="2026-02-11T00:00:00Z",

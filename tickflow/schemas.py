@@ -122,7 +122,8 @@ BOOK_RECORD = _schema(
     ("ask_qty", DoubleType()),
 )
 
-# Stored tables.  event_date (UTC date of event_ts) is the partition column.
+# Stored tables.  event_date (UTC date of event_ts) is the partition column;
+# log_partition and log_offset tell which record a tick came from.
 TRADES_TABLE = _schema(
     ("vendor", StringType()),
     ("symbol", StringType()),
@@ -133,6 +134,8 @@ TRADES_TABLE = _schema(
     ("qty", DEC),
     ("is_buyer_maker", BooleanType()),
     ("ingest_ts", TimestampType()),
+    ("log_partition", IntegerType()),
+    ("log_offset", LongType()),
     ("event_date", DateType()),
 )
 
@@ -147,6 +150,8 @@ BOOK_TABLE = _schema(
     ("ask_price", DEC),
     ("ask_qty", DEC),
     ("ingest_ts", TimestampType()),
+    ("log_partition", IntegerType()),
+    ("log_offset", LongType()),
     ("event_date", DateType()),
 )
 
@@ -174,8 +179,21 @@ LATEST_TABLE = _schema(
     ("ingest_ts", TimestampType()),
 )
 
+# Records set aside, whole, so that they can be inspected and judged again.
+QUARANTINE_TABLE = _schema(
+    ("topic", StringType()),
+    ("log_partition", IntegerType()),
+    ("log_offset", LongType()),
+    ("log_ts", TimestampType()),
+    ("key", BinaryType()),
+    ("value", BinaryType()),
+    ("violations", ArrayType(StringType(), True)),
+    ("reason", StringType()),
+)
+
 VENDORS_TABLE = _schema(("vendor", StringType()))
 
-TRADE_COLUMNS = [f.name for f in TRADES_TABLE.fields if f.name != "event_date"]
-BOOK_COLUMNS = [f.name for f in BOOK_TABLE.fields if f.name != "event_date"]
+_UPKEEP = ("log_partition", "log_offset", "event_date")
+TRADE_COLUMNS = [f.name for f in TRADES_TABLE.fields if f.name not in _UPKEEP]
+BOOK_COLUMNS = [f.name for f in BOOK_TABLE.fields if f.name not in _UPKEEP]
 BAR_COLUMNS = [f.name for f in BARS_TABLE.fields if f.name != "bar_date"]

@@ -192,7 +192,7 @@ def _load_stream(spark: SparkSession, base_dir: str, label: str, trades: bool, q
 
     def load(batch: DataFrame, batch_id: int) -> None:
         tb.load_batch(spark, tables, spread(batch), symbols, load_clock(), str(batch_id), trades=trades,
-                      quotes=quotes, bars=bars, snapshot=snapshot, version=batch_id)
+                      quotes=quotes, bars=bars, snapshot=snapshot)
 
     log = stream_dataset(spark, base_dir, "topic_log", max_files_per_trigger)
     run_to_end(lambda: log.writeStream.foreachBatch(batch_writer(load)), checkpoint_of(tables.root, label))
