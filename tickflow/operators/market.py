@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_ts, utc_date
+from tickflow.operators.sequences import last_before, number_rows
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
 
@@ -144,12 +145,38 @@ def newest_first(rows: DataFrame, id_col: str, k: int = None) -> DataFrame:
         w = Window.partitionBy("vendor", "symbol").orderBy(
             F.col("event_ts").desc(), F.col(id_col).desc())
         return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    from tickflow.operators.sequences import number_rows
     numbered = number_rows(rows, ["vendor", "symbol"], [F.col("event_ts").desc(), F.col(id_col).desc()],
                            out="rank")
     return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
+PREVAILING = ["quote_ts", "update_id", "bid_price", "ask_price"]
+
+
+def prevailing_quotes(trades: DataFrame, quotes: DataFrame, span_micros: int = MICROS_PER_HOUR // 4) -> DataFrame:
+    """Each trade with the latest quote of its vendor and symbol at or before
+    its event time, by (event_ts, update_id); null where there is none.
+
+    Trades and quotes are laid out on one time line per symbol, cut into spans,
+    and the last quote is carried forward; so no task holds a whole symbol and
+    no trade meets more than one quote.
+    """
+    from tickflow.plans.runtime import shared_dir
+    shared_dir(trades.sparkSession)
+    trade_fields = ["trade_id", "price", "is_buyer_maker"]
+    quote = F.struct(F.col("event_ts").alias("quote_ts"), *PREVAILING[1:])
+    key = ["vendor", "symbol", "event_ts"]
+    line = quotes.select(*key, F.struct(F.lit(0).alias("kind"), F.col("update_id").alias("id")).alias("turn"),
+                         quote.alias("quote"), F.lit(None).cast(trades.select(F.struct(*trade_fields)).schema[0].dataType).alias("trade"))
+    line = line.unionByName(trades.select(
+        *key, F.struct(F.lit(1).alias("kind"), F.col("trade_id").alias("id")).alias("turn"),
+        F.lit(None).cast(line.schema["quote"].dataType).alias("quote"), F.struct(*trade_fields).alias("trade")))
+    line = line.checkpoint(eager=True)
+    found = last_before(line, ["vendor", "symbol"], floor_ts(F.col("event_ts"), span_micros), ["event_ts", "turn"], "quote", "last")
+    return found.where(F.col("trade").isNotNull()).select(*key, "trade.*", *[F.col(f"last.{c}").alias(c) for c in PREVAILING]).select(
+        "vendor", "symbol", "event_ts", *trade_fields, *PREVAILING)
+
+
 def bar_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Stored bars that disagree with recomputed ones, over the stored
     bars' symbols and minute span: 'only_stored', 'only_recomputed' or

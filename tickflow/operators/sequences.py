@@ -46,6 +46,25 @@ def next_match(rows: DataFrame, group: list, order_col: str, match: Column,
             .drop(b, "_match", "_inside", "_later"))
 
 
+def last_before(rows: DataFrame, group: list, bucket: Column, order: list, value: str, out: str) -> DataFrame:
+    """Add column ``out``: ``value`` of the latest row up to this one, in
+    ``order`` within its group, where it isn't null.
+
+    ``bucket`` must not fall along ``order``.  Values are carried forward
+    inside a bucket, and between buckets through the last one of each.
+    ``rows`` is read twice, so it should be stored.
+    """
+    marked = rows.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    position = F.when(F.col(value).isNotNull(), F.struct(*order))
+    lasts = (marked.groupBy(*group, "_bucket").agg(F.max_by(value, position).alias("_last"))
+             .withColumn("_earlier", F.last("_last", ignorenulls=True).over(earlier)))
+    return (marked.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
+            .join(lasts.select(*group, "_bucket", "_earlier"), [*group, "_bucket"])
+            .withColumn(out, F.coalesce("_inside", "_earlier")).drop("_bucket", "_inside", "_earlier"))
+
+
 def select_ranks(values: DataFrame, group: list, value_col: str, targets: DataFrame,
                  width: int = BUCKET, counts: str = None) -> DataFrame:
     """Exact order statistics per group.

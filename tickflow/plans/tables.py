@@ -175,7 +175,8 @@ def load_batch(spark: SparkSession, tables: MarketTables, log: DataFrame, symbol
         rejected.append(_rejected(rows, TRADE_TOPIC))
     if quotes:
         expired = F.col("event_ts") <= F.timestamp_micros(F.lit(expired_until(spark, tables.quotes)))
-        rows = stage_records(records.conform_book_ticks(log, clock, keep_undecodable=True, carried=carried),
+        quotes_in = records.conform_book_ticks(log, clock, keep_undecodable=True, carried=carried)
+        rows = stage_records(quotes_in.withColumn("untimed", F.lit(False)),
                              quality.book_violations(), symbols, expired)
         valid = _valid_ticks(rows, quality.BOOK_KEY, schemas.BOOK_TABLE)
         parts[BOOK_TOPIC] = storage.append_new_keys(spark, valid, tables.quotes, schemas.BOOK_TABLE,
@@ -319,12 +320,12 @@ def expire_raw_ticks(spark: SparkSession, base_dir: str, as_of="2026-02-11T00:00
     return trades.unionByName(quotes)
 
 
-def _log_days(log: DataFrame) -> list:
+def log_days(log: DataFrame) -> list:
     """UTC days of log time present in the log, in order (a short list)."""
     return sorted(storage.touched_values(log.select(utc_date(F.col("log_ts")).alias("d")), "d"))
 
 
-def _on_day(log: DataFrame, day) -> DataFrame:
+def on_day(log: DataFrame, day) -> DataFrame:
     """Records logged on a UTC day, by a range that reaches the scan."""
     start, end = (utc_ts(f"{d}T00:00:00Z") for d in (day, day + timedelta(days=1)))
     return log.where((F.col("log_ts") >= start) & (F.col("log_ts") < end))
@@ -336,12 +337,12 @@ def batch_replay_load(spark: SparkSession, base_dir: str, stop_after: int = 3) -
     Returns the final trade table."""
     tables = new_tables(spark, "replay")
     log, symbols = read_topic_log(spark, base_dir), read_symbols(spark, base_dir)
-    days = _log_days(log)
+    days = log_days(log)
 
     def run(from_index: int, to_index: int) -> None:
         clock = load_clock()
         for i in range(from_index, to_index):
-            load_batch(spark, tables, _on_day(log, days[i]), symbols, clock, str(days[i]))
+            load_batch(spark, tables, on_day(log, days[i]), symbols, clock, str(days[i]))
 
     run(0, min(stop_after, len(days)))
     # Restart: a new run keeps nothing in memory and repeats the last batch.
@@ -355,7 +356,7 @@ def daily_incremental_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     of earlier days.  Returns the bars after the last day."""
     tables = new_tables(spark, "daily")
     log, symbols, clock = read_topic_log(spark, base_dir), read_symbols(spark, base_dir), load_clock()
-    for day in _log_days(log):
-        load_batch(spark, tables, _on_day(log, day), symbols, clock, str(day),
+    for day in log_days(log):
+        load_batch(spark, tables, on_day(log, day), symbols, clock, str(day),
                    quotes=False)
     return read_bars(spark, tables)

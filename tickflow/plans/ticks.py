@@ -140,6 +140,12 @@ def recent_quotes_window(spark: SparkSession, base_dir: str, start="2026-02-05T1
         "ask_price", "ask_qty")
 
 
+def trade_prevailing_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid trade with the best bid and ask in force at its event time,
+    to judge execution prices against the book."""
+    return market.prevailing_quotes(valid_trades(spark, base_dir), valid_quotes(spark, base_dir))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of trade size per symbol; the rank
     error is at most 1/accuracy of the symbol's trade count, and the sketch

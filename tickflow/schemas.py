@@ -123,7 +123,8 @@ BOOK_RECORD = _schema(
 )
 
 # Stored tables.  event_date (UTC date of event_ts) is the partition column;
-# log_partition and log_offset tell which record a tick came from.
+# log_partition and log_offset tell which record a tick came from, and untimed
+# marks quotes stored under their log time for want of an event time.
 TRADES_TABLE = _schema(
     ("vendor", StringType()),
     ("symbol", StringType()),
@@ -150,6 +151,7 @@ BOOK_TABLE = _schema(
     ("ask_price", DEC),
     ("ask_qty", DEC),
     ("ingest_ts", TimestampType()),
+    ("untimed", BooleanType()),
     ("log_partition", IntegerType()),
     ("log_offset", LongType()),
     ("event_date", DateType()),
@@ -193,7 +195,7 @@ QUARANTINE_TABLE = _schema(
 
 VENDORS_TABLE = _schema(("vendor", StringType()))
 
-_UPKEEP = ("log_partition", "log_offset", "event_date")
+_UPKEEP = ("untimed", "log_partition", "log_offset", "event_date")
 TRADE_COLUMNS = [f.name for f in TRADES_TABLE.fields if f.name not in _UPKEEP]
 BOOK_COLUMNS = [f.name for f in BOOK_TABLE.fields if f.name not in _UPKEEP]
 BAR_COLUMNS = [f.name for f in BARS_TABLE.fields if f.name != "bar_date"]

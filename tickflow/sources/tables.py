@@ -17,6 +17,8 @@ from tickflow import schemas
 DATASETS = {
     "frame_log": schemas.FRAME_LOG,
     "topic_log": schemas.TOPIC_LOG,
+    "frame_log_next": schemas.FRAME_LOG,
+    "topic_log_next": schemas.TOPIC_LOG,
     "symbols": schemas.SYMBOLS,
     "exchange_listings": schemas.EXCHANGE_LISTINGS,
     "watchlists": schemas.WATCHLISTS,
@@ -61,14 +63,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_frame_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The captured frame log, spread over the cores when its scan is narrow."""
-    return spread(read_dataset(spark, base_dir, "frame_log"))
+def read_frame_log(spark: SparkSession, base_dir: str, name: str = "frame_log") -> DataFrame:
+    """A captured frame log, spread over the cores when its scan is narrow."""
+    return spread(read_dataset(spark, base_dir, name))
 
 
-def read_topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The topic log, spread over the cores when its scan is narrow."""
-    return spread(read_dataset(spark, base_dir, "topic_log"))
+def read_topic_log(spark: SparkSession, base_dir: str, name: str = "topic_log") -> DataFrame:
+    """A topic log, spread over the cores when its scan is narrow."""
+    return spread(read_dataset(spark, base_dir, name))
 
 
 def read_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
