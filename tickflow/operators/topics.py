@@ -2,7 +2,7 @@
 byte-identical retries, late records, heavy hitters, unknown and
 case-colliding symbols."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import MICROS_PER_HOUR, epoch_millis, floor_ts
@@ -28,22 +28,30 @@ def key_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
 
 
-def running_key_counts(log: DataFrame, every: int = 50) -> DataFrame:
+def running_key_counts(log: DataFrame, every: int = 50, before: DataFrame = None) -> DataFrame:
     """After every ``every``-th record of a topic (in log order), the count
     of each key among the records so far; a partial last block reports
-    nothing."""
-    numbered = sequences.number_rows(
-        log.select("topic", "key", "log_ts", "log_partition", "log_offset"),
-        ["topic"], ["log_ts", "log_partition", "log_offset"], out="n")
+    nothing.  ``before`` has (topic, key, records) of earlier records, whose
+    numbering and counts go on."""
+    order = ["log_ts", "log_partition", "log_offset"]
+    numbered = sequences.number_rows(log.select("topic", "key", *order), ["topic"], order, out="n")
     totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_records"))
-    blocks = (numbered.join(totals, "topic")
-              .withColumn("_blocks", F.floor(F.col("_records") / F.lit(every)).cast("long"))
-              .withColumn("block", F.floor((F.col("n") - 1) / F.lit(every)).cast("long") + 1)
-              .where(F.col("block") <= F.col("_blocks")))
+    if before is None:
+        totals = totals.withColumn("_before", F.lit(0))
+    else:
+        earlier = before.groupBy("topic").agg(F.sum("records").alias("_before"))
+        totals = totals.join(earlier, "topic", "left").fillna(0, ["_before"])
+    totals = totals.withColumn("_blocks", F.floor((F.col("_before") + F.col("_records")) / F.lit(every)).cast("long"))
+    rows = numbered.join(totals, "topic").select(
+        "topic", "key", "_blocks", F.lit(1).alias("c"), (F.floor((F.col("_before") + F.col("n") - 1) / F.lit(every)) + 1).alias("block"))
+    if before is not None:
+        # Earlier records count from the first block that they left open.
+        rows = rows.unionByName(before.join(totals, "topic").select(
+            "topic", "key", "_blocks", F.col("records").alias("c"), (F.floor(F.col("_before") / F.lit(every)) + 1).alias("block")))
     # A null key becomes a flag so it can be a join key.
-    counts = (blocks.withColumn("_null_key", F.col("key").isNull())
+    counts = (rows.where(F.col("block") <= F.col("_blocks")).withColumn("_null_key", F.col("key").isNull())
               .groupBy("topic", "_null_key", "key", "block")
-              .agg(F.count(F.lit(1)).alias("c"), F.max("_blocks").alias("_blocks")))
+              .agg(F.sum("c").alias("c"), F.max("_blocks").alias("_blocks")))
     counts = counts.withColumn("key", F.coalesce(F.col("key"), F.lit(b"").cast("binary")))
     running = sequences.running_totals(counts, ["topic", "_null_key", "key"], "block", "c",
                                        F.col("_blocks"))
@@ -73,12 +81,9 @@ def late_records(decoded: DataFrame, lateness_ms: int = 120_000) -> DataFrame:
 
 def heavy_hitters(log: DataFrame, share: float = 0.05) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records, with their
-    record counts (exact here, so within any error bound), in one pass over
-    the log: the topic totals are summed over the per-key counts, one row
-    per distinct key."""
-    counts = key_counts(log)
-    total = F.sum("records").over(Window.partitionBy("topic"))
-    return (counts.withColumn("_total", total)
+    record counts (exact here, so within any error bound)."""
+    totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    return (key_counts(log).join(totals, "topic")
             .where(F.col("records") >= F.lit(share) * F.col("_total"))
             .select("topic", "key", F.col("records").cast("double").alias("est_records")))
 

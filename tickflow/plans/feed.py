@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.config import DEFAULT_VENDOR
+from tickflow.functions.time import utc_date
 from tickflow.operators import feed, frames as fr, market, quality, records
+from tickflow.plans import storage
+from tickflow.plans.runtime import new_run_dir
 from tickflow.sources.tables import read_frame_log, read_symbols
 
+# Ranks from merged sketches of this size are off by about 0.3 percent.
+WAIT_SKETCH_SIZE = 1000
 FRAME_COLUMNS = schemas.FRAME_LOG.fieldNames()
 
 
@@ -27,7 +32,6 @@ def split_frame_rejects(spark: SparkSession, base_dir: str, out_dir: str = None)
     """One row per captured frame with its reject reason, if any.  The split
     is stored in a new folder, where ``accepted=false`` is the quarantine: the
     rejected frames with their text and reason."""
-    from tickflow.plans.runtime import new_run_dir
     split = fr.split_with_texts(fr.classify(fr.captured_frames(read_frame_log(spark, base_dir))))
     split = split.dropDuplicates(["frame_id"])
     out_dir = out_dir or new_run_dir(spark, "frame-split")
@@ -91,6 +95,41 @@ def approx_wait_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.wait_quantiles(wait_observations(spark, base_dir))
 
 
+def store_daily_waits(spark: SparkSession, frames: DataFrame, path: str, capture: str) -> None:
+    """Add a capture's receive waits to the daily summaries at ``path``, one
+    quantile sketch per connection and UTC date.  Storing a capture again
+    replaces its summaries."""
+    waits = (frames.where((F.col("status") == "frame") & ~F.isnan(F.coalesce("wait_s", F.lit(float("nan")))))
+             .select("frame_id", "vendor", "shard", "wait_s", utc_date(F.col("recv_ts")).alias("day")).dropDuplicates(["frame_id"]))
+    sketches = waits.groupBy("vendor", "shard", "day").agg(F.kll_sketch_agg_double("wait_s", WAIT_SKETCH_SIZE).alias("sketch"))
+    storage.replace_batch(spark, sketches, path, schemas.WAITS_TABLE, "day", capture)
+
+
+def period_wait_quantiles(spark: SparkSession, path: str, days: int = 7) -> DataFrame:
+    """For every connection and date with a stored summary: number, median and
+    90th and 99th percentile of its waits on that date and the ``days - 1``
+    before it, from the summaries alone."""
+    stored = storage.read_table(spark, path, schemas.WAITS_TABLE)
+    present = stored.select("vendor", "shard", "day").distinct()
+    # A summary serves its own date and the days - 1 after it.
+    served = stored.withColumn("day", F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.date_add("day", d))))
+    merged = (served.join(present, ["vendor", "shard", "day"], "left_semi").groupBy("vendor", "shard", "day")
+              .agg(F.kll_merge_agg_double("sketch", WAIT_SKETCH_SIZE).alias("sketch")))
+    return merged.select(
+        "vendor", "shard", "day", F.kll_sketch_get_n_double("sketch").alias("observations"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"wait_p{round(100 * q)}") for q in (0.5, 0.9, 0.99)])
+
+
+def weekly_wait_quantiles(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Frame waits per connection over the past week, for every date, from
+    daily summaries: those of the first capture stay as they are when the next
+    one arrives."""
+    path = new_run_dir(spark, "waits")
+    for capture in ("frame_log", "frame_log_next"):
+        store_daily_waits(spark, read_frame_log(spark, base_dir, capture), path, capture)
+    return period_wait_quantiles(spark, path, days)
+
+
 def shard_rates(spark: SparkSession, base_dir: str, width_seconds: int = 15) -> DataFrame:
     """Receive, publish and failure rates per connection and window."""
     return feed.shard_rates(classified_frames(spark, base_dir), width_seconds)
@@ -242,7 +281,6 @@ def ingest_frames(spark: SparkSession, base_dir: str, kind: str, topic: str,
     committed as a whole into a folder that must not exist yet, so a rerun
     after a stop neither loses nor repeats a frame.  Returns the published
     records read back."""
-    from tickflow.plans.runtime import new_run_dir
     out_dir = out_dir or new_run_dir(spark, f"ingest-{kind}")
     classified = fr.classify(fr.captured_frames(read_frame_log(spark, base_dir), kind))
     routed = route_frames(classified, kind, topic, vendor).dropDuplicates(["frame_id"])
@@ -280,7 +318,6 @@ def publish_topic_records(spark: SparkSession, base_dir: str, trade_topic: str =
     """Publish the encoded records offline to a topic-partitioned folder and
     report per topic what reads back: records, null keys, distinct keys."""
     from tickflow.config import BOOK_TOPIC, TRADE_TOPIC
-    from tickflow.plans.runtime import new_run_dir
     log = read_frame_log(spark, base_dir)
     trades = records.encode_trades(fr.normalize_trade_frames(log), trade_topic or TRADE_TOPIC)
     quotes = records.encode_book(fr.normalize_book_frames(log), book_topic or BOOK_TOPIC)

@@ -198,16 +198,17 @@ def replace_values(spark: SparkSession, rows: DataFrame, path: str, schema, colu
 
 
 def replace_batch(spark: SparkSession, rows: DataFrame, path: str, schema, column: str, batch: str,
-                  settles: Callable[[Part], bool] = None) -> None:
+                  settles: Callable[[Part], bool] = None) -> list:
     """Let ``rows`` take the place of what an earlier try of ``batch`` wrote,
-    and of the parts that ``settles`` names."""
+    and of the parts that ``settles`` names; returns their parts."""
     parts = write_parts(spark, rows, path, schema, column, batch=batch)
     commit(spark, path, lambda p: p.batch != batch and not (settles and settles(p)), parts)
+    return parts
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, path: str, schema) -> None:
+def replace_table(spark: SparkSession, rows: DataFrame, path: str, schema, **new_notes) -> None:
     """Let ``rows`` be the whole of an unpartitioned table."""
-    commit(spark, path, lambda p: False, write_parts(spark, rows, path, schema))
+    commit(spark, path, lambda p: False, write_parts(spark, rows, path, schema), **new_notes)
 
 
 # --------------------------------------------------------------------- upkeep

@@ -181,6 +181,35 @@ LATEST_TABLE = _schema(
     ("ingest_ts", TimestampType()),
 )
 
+# Records as the feed publishes them, with the frame each came from.
+PUBLISHED_TABLE = _schema(
+    ("frame_id", LongType()),
+    ("recv_ts", TimestampType()),
+    ("key", BinaryType()),
+    ("value", BinaryType()),
+    ("topic", StringType()),
+)
+
+# What became of the records of each delivery.
+ACCOUNT_TABLE = _schema(
+    ("delivery", IntegerType()),
+    ("outcome", StringType()),
+    ("records", LongType()),
+    ("topic", StringType()),
+)
+
+# Records per key so far, and their running counts.
+KEY_COUNTS_TABLE = _schema(("topic", StringType()), ("key", BinaryType()), ("records", LongType()))
+RUNNING_COUNTS_TABLE = _schema(
+    ("records_seen", LongType()),
+    ("key", BinaryType()),
+    ("count", LongType()),
+    ("topic", StringType()),
+)
+
+# Receive waits of a connection on one day, as a mergeable quantile sketch.
+WAITS_TABLE = _schema(("vendor", StringType()), ("shard", StringType()), ("sketch", BinaryType()), ("day", DateType()))
+
 # Records set aside, whole, so that they can be inspected and judged again.
 QUARANTINE_TABLE = _schema(
     ("topic", StringType()),

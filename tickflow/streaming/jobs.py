@@ -9,10 +9,12 @@ named by its batch id, so a retried batch overwrites its own output.
 """
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow import schemas
 from tickflow.config import BOOK_TOPIC, RATE_WINDOW_SECONDS, TRADE_TOPIC
 from tickflow.functions.time import MICROS_PER_SECOND, floor_ts, utc_date, utc_ts
 from tickflow.operators import frames as fr
@@ -31,7 +33,6 @@ JOURNAL_COLUMNS = ["frame_id", "vendor", "kind", "shard", "recv_ts", "status", "
 # Declared, since a micro-batch without frames leaves no file to infer it from.
 JOURNAL_SCHEMA = ("frame_id bigint, vendor string, kind string, shard string, recv_ts timestamp, status string, "
                   "accepted boolean, reject_reason string, raw string, recv_date date, batch_id bigint")
-SINK_SCHEMA = "frame_id bigint, key binary, value binary, route string, topic string, batch_id bigint"
 
 
 def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal: str) -> DataFrame:
@@ -59,6 +60,30 @@ def journal_frames(spark: SparkSession, batch: DataFrame, batch_id: int, journal
     return spark.read.schema(JOURNAL_SCHEMA).parquet(journal).where(F.col("batch_id") == batch_id)
 
 
+def publish_frames(spark: SparkSession, batch: DataFrame, batch_id: int, run: str, kinds: dict,
+                   kafka_options: dict = None) -> DataFrame:
+    """Publish the accepted frames of a micro-batch that no earlier one held,
+    each kind to its topic, and return their records.  The frame journal keeps
+    the rejected ones.  Repeating a batch replaces its records."""
+    fresh = journal_frames(spark, batch.where(F.col("kind").isin(list(kinds))), batch_id, os.path.join(run, "journal"))
+    ids = fresh.where(F.col("accepted")).select("frame_id")
+    frames = batch.join(ids, "frame_id", "left_semi").dropDuplicates(["frame_id"])
+    columns = schemas.PUBLISHED_TABLE.fieldNames()
+    routed = reduce(DataFrame.unionByName, [
+        route_frames(fr.classify(frames.where(F.col("kind") == kind)), kind, topic).select(*columns) for kind, topic in kinds.items()])
+    path = published_path(run)
+    parts = storage.replace_batch(spark, routed, path, schemas.PUBLISHED_TABLE, "topic", str(batch_id))
+    published = storage.read_parts(spark, path, schemas.PUBLISHED_TABLE, parts)
+    if kafka_options:
+        published.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
+    return published
+
+
+def published_path(run: str) -> str:
+    """Table of the records that a run published."""
+    return os.path.join(run, "topics")
+
+
 def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool = False,
                          max_files_per_trigger: int = 0, run_dir: str = None,
                          kafka_options: dict = None) -> DataFrame:
@@ -66,36 +91,17 @@ def ingest_stream_frames(spark: SparkSession, base_dir: str, enable_book: bool =
     published to the trade topic and, when enabled, the quote topic, and
     rejected frames are quarantined.  A frame repeated in a later
     micro-batch is published once.  Records always land in the run's topic
-    folder, and also in Kafka when ``kafka_options`` are given."""
+    table, and also in Kafka when ``kafka_options`` are given."""
     run = run_dir or new_run_dir(spark, "ingest-stream")
-    journal, sink = os.path.join(run, "journal"), os.path.join(run, "topics")
-    kinds = [("trade", TRADE_TOPIC)] + ([("book", BOOK_TOPIC)] if enable_book else [])
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = journal_frames(spark, batch.where(F.col("kind").isin([k for k, _ in kinds])), batch_id, journal)
-        ids = fresh.where(F.col("status") == "frame").select("frame_id")
-        frames = batch.join(ids, "frame_id", "left_semi").dropDuplicates(["frame_id"])
-        for kind, topic in kinds:
-            routed = route_frames(fr.classify(frames.where(F.col("kind") == kind)), kind, topic)
-            (routed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("route", "topic", "batch_id").parquet(sink))
-            if kafka_options:
-                published = spark.read.schema(SINK_SCHEMA).parquet(sink).where(
-                    (F.col("route") == "published") & (F.col("topic") == topic) & (F.col("batch_id") == batch_id))
-                published.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
-
+    kinds = {"trade": TRADE_TOPIC} | ({"book": BOOK_TOPIC} if enable_book else {})
     # Live totals per micro-batch, reported in the query progress.
     stream = stream_dataset(spark, base_dir, "frame_log", max_files_per_trigger).observe(
         "ingest_counters",
         F.count_if(F.col("status") == "frame").alias("frames_received"),
         F.count_if(F.col("status") == "disconnect").alias("connection_failures"))
-    run_to_end(lambda: stream.writeStream.foreachBatch(batch_writer(publish)),
-               checkpoint_of(run, "ingest"))
-    if not storage.exists(spark, sink):
-        return spark.createDataFrame([], "frame_id bigint, topic string, key binary, value binary")
-    return spark.read.schema(SINK_SCHEMA).parquet(sink).where(F.col("route") == "published").select(
-        "frame_id", "topic", "key", "value")
+    run_to_end(lambda: stream.writeStream.foreachBatch(
+        batch_writer(lambda batch, i: publish_frames(spark, batch, i, run, kinds, kafka_options))), checkpoint_of(run, "ingest"))
+    return storage.read_table(spark, published_path(run), schemas.PUBLISHED_TABLE).select("frame_id", "topic", "key", "value")
 
 
 def stream_reject_counts(spark: SparkSession, base_dir: str,
