@@ -150,6 +150,29 @@ def newest_first(rows: DataFrame, id_col: str, k: int = None) -> DataFrame:
     return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
+def day_tickers(universe: DataFrame, trades: DataFrame) -> DataFrame:
+    """24-hour ticker of each (snapshot_id, rank, symbol, fetched_ts) over the
+    trades later than a day before ``fetched_ts`` and not later than it.  The
+    day falls on two UTC dates, by which trades are joined; symbols without a
+    trade keep their row."""
+    until = F.col("fetched_ts")
+    since = until - F.make_dt_interval(F.lit(1))
+    windows = universe.select("snapshot_id", "rank", "symbol", since.alias("since"), until.alias("until"),
+                              F.explode(F.array_distinct(F.array(utc_date(since), utc_date(until)))).alias("date"))
+    price, qty = F.col("price").cast("double"), F.col("qty").cast("double")
+    open_, high, low, last, volume = ohlcv()
+    found = (trades.withColumn("date", utc_date(F.col("event_ts"))).join(windows, ["symbol", "date"])
+             .where((F.col("event_ts") > F.col("since")) & (F.col("event_ts") <= F.col("until")))
+             .groupBy("snapshot_id", "rank")
+             .agg(F.count(F.lit(1)).alias("trades"), open_, high, low, last.alias("last_price"), volume, F.sum(price * qty).alias("turnover")))
+    first = F.col("open_price").cast("double")
+    return universe.join(found, ["snapshot_id", "rank"], "left").select(
+        "snapshot_id", "rank", "symbol", F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),
+        "open_price", "high_price", "low_price", "last_price", "volume", "turnover",
+        (F.col("turnover") / F.col("volume").cast("double")).alias("average_price"),
+        (100 * (F.col("last_price").cast("double") - first) / first).alias("change_percent"))
+
+
 PREVAILING = ["quote_ts", "update_id", "bid_price", "ask_price"]
 
 

@@ -62,6 +62,14 @@ def universe_tick_counts(spark: SparkSession, base_dir: str, n: int = 100) -> Da
             .select("rank", "symbol", F.coalesce("trades", F.lit(0)).cast("long").alias("trades")))
 
 
+def universe_day_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """24-hour ticker of every symbol in each day's trading universe, at the
+    time of its listing."""
+    fetched = read_listings(spark, base_dir).select("snapshot_id", "fetched_ts")
+    universe = select_trading_universe(spark, base_dir).join(fetched, "snapshot_id")
+    return market.day_tickers(universe, ticks.valid_trades(spark, base_dir))
+
+
 def listing_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status changes, listings and delistings between snapshots."""
     return sym.status_changes(read_listings(spark, base_dir))

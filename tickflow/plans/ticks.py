@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tickflow.config import BOOK_TOPIC, TRADE_TOPIC
 from tickflow.functions.time import utc_ts
-from tickflow.operators import market, quality, records
+from tickflow.operators import correlation, market, quality, records
 from tickflow.plans.runtime import load_clock
 from tickflow.sources.tables import read_symbols, read_topic_log
 
@@ -166,6 +166,12 @@ def approx_distinct_trade_ids(spark: SparkSession, base_dir: str, rsd: float = 0
             .agg(F.approx_count_distinct("trade_id", rsd).cast("double").alias("est_trade_ids")))
 
 
+def hourly_return_correlations(spark: SparkSession, base_dir: str, min_hours: int = 24) -> DataFrame:
+    """Which symbols move together: the correlation of hourly returns for every
+    pair of symbols with at least ``min_hours`` common hours."""
+    return correlation.return_correlations(correlation.hourly_returns(hourly_ohlcv_bars(spark, base_dir)), min_hours)
+
+
 def bar_history_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconcile the stored one-minute bars with bars recomputed from the
     topic log: minutes missing on either side or with different values,
