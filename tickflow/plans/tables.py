@@ -67,7 +67,7 @@ def new_tables(spark: SparkSession, label: str) -> MarketTables:
 
 # ---------------------------------------------------------------- staging
 
-def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired: Column) -> DataFrame:
+def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired: Column = None) -> DataFrame:
     """Rows of one topic, undecodable ones included, with ``violations``
     and their first quarantine ``reason`` (null when valid); only rejected
     ones keep ``key`` and ``value``.  Materialized once in the shared folder,
@@ -78,9 +78,9 @@ def stage_records(conformed: DataFrame, violations, symbols: DataFrame, expired:
     reason = (F.when(~F.col("decodable"), F.lit("undecodable"))
               .when(F.size("violations") > 0, F.lit("violation"))
               .when(F.col("missing_vendor") | F.col("missing_symbol"), F.lit("unknown_reference"))
-              .when(expired, F.lit("expired")))
+              .when(F.lit(False) if expired is None else expired, F.lit("expired")))
     staged = flagged.withColumn("reason", reason)
-    for column in ("key", "value"):
+    for column in {"key", "value"} & set(staged.columns):
         staged = staged.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
     return staged.checkpoint(eager=True)
 
@@ -118,7 +118,8 @@ def refresh_bars(spark: SparkSession, tables: MarketTables, touched: DataFrame)
             .join(touched, ["vendor", "symbol", "bucket_minute"], "left_anti"))
     rows = fresh.withColumn("bar_date", utc_date(F.col("bucket_minute"))).select(
         *schemas.BARS_TABLE.fieldNames()).unionByName(kept)
-    storage.replace_values(spark, rows, tables.bars, schemas.BARS_TABLE, "bar_date", dates, BAR_ORDER)
+    # Range partitioning reads its input twice.
+    storage.replace_values(spark, rows.checkpoint(eager=True), tables.bars, schemas.BARS_TABLE, "bar_date", dates, BAR_ORDER)
 
 
 def merge_snapshot(snapshot: DataFrame, quotes: DataFrame, ingest_ts) -> DataFrame:
