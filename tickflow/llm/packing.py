@@ -7,7 +7,6 @@ documents most like it, which fill the window in turn.
 """
 
 import json
-import re
 import zlib
 from functools import lru_cache
 
@@ -20,12 +19,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.staging import staged
 from tickflow.llm.words import mix
 
-#: A space between two visible characters always begins a new token.
-_GAP = re.compile(r"(?<=\S) (?=\S)")
-_WIDE = re.compile(r"\s\s")
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers.
-_REMEMBERED = 400_000
 
 
 def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -38,35 +32,20 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 class TokenIds:
-    """Token ids of texts under a byte-level BPE tokenizer file.  Words repeat,
-    so their ids are remembered."""
+    """Token ids of texts under a byte-level BPE tokenizer file, whose added
+    tokens are matched first."""
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
 
         with open(tokenizer_file, encoding="utf-8") as file:
             content = json.load(file)
-        special = {token["content"] for token in content.get("added_tokens", [])}
-        ranks = byte_ranks({w: i for w, i in content["model"]["vocab"].items() if w not in special})
-        self._encode = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = _GAP.split(text) if _WIDE.search(text) else text.split(" ")
-        if "" in words or words[0][:1].isspace():
-            words = _GAP.split(text)
-        known = self._known
-        first = np.array(self._encode(words[0]), "<u4").tobytes()
-        try:
-            return first + b"".join(map(known.__getitem__, words[1:]))
-        except KeyError:
-            if len(known) > _REMEMBERED:
-                known.clear()
-            for word in words[1:]:
-                if word not in known:
-                    known[word] = np.array(self._encode(" " + word), "<u4").tobytes()
-            return first + b"".join(map(known.__getitem__, words[1:]))
+        added = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
+        ranks = byte_ranks({w: i for w, i in content["model"]["vocab"].items() if w not in added})
+        self._encoding = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def __call__(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=1)
@@ -154,8 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
         for batch in batches:
             column = batch.column("text")
             for first in range(0, len(batch), 256):
-                ids = [np.frombuffer(ids_of(text or ""), "<u4") for text in column[first:first + 256].to_pylist()]
-                ids = [np.append(x, np.uint32(end_id)) for x in ids]
+                ids = [np.append(ids_of(text or ""), np.uint32(end_id)) for text in column[first:first + 256].to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[first:first + 256], pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([_likeness_key(x) for x in ids], pa.int64()), pa.array([x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in ids])],
@@ -172,10 +150,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for ids in unpacked(batch):
-                own = np.unique(ids)
-                if len(own) and own[-1] >= len(seen):
-                    seen = np.pad(seen, (0, int(own[-1]) + 1 - len(seen)))
-                seen[own] += 1
+                if ids.max() >= len(seen):
+                    seen = np.pad(seen, (0, int(ids.max()) + 1 - len(seen)))
+                seen[ids] += 1  # once for an id that repeats
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["id", "docs"])
 
