@@ -62,18 +62,24 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
         bound = (np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(1)
         order = np.argsort(bound, kind="stable")
         best, score, seen, more = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        rounding = 1e-12 * longest * length
         while seen < len(order):
             rows = np.concatenate([leaves[i] for i in order[seen:seen + more]])
             rows = rows[ids[rows] != own]
-            best, score = np.append(best, ids[rows]), np.append(score, vectors[rows] @ query)
-            top = np.lexsort((best, -score))[:k]
+            if len(best) == k:
+                rows = rows[vectors[rows] @ query >= score[-1] - rounding]
+            # Summed in one order for every row, so that equal vectors tie.
+            best, score = np.append(best, rows), np.append(score, (vectors[rows] * query).sum(axis=1))
+            top = np.lexsort((ids[best], -score))[:k]
             best, score = best[top], score[top]
             seen, more = seen + more, more * 2
             if seen < len(order) and len(best) == k:
                 distance = 2 * longest ** 2 - 2 * score[-1] * longest / length
-                if bound[order[seen]] > 0 and chi_square(bound[order[seen]] / max(distance, 1e-300)) >= sure:
+                # Vectors equal to the last one found lie no further off than it.
+                reached = ((points[best[-1]] - at) ** 2).sum() * (1 + 1e-9)
+                if bound[order[seen]] > reached and chi_square(bound[order[seen]] / max(distance, 1e-300)) >= sure:
                     break
-        found.append((best, score))
+        found.append((ids[best], score))
     return found
 
 
