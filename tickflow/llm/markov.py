@@ -117,21 +117,17 @@ def _fitted(moves: np.ndarray, emits: np.ndarray, share: np.ndarray) -> HiddenCh
     return HiddenChain(start, moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True), share)
 
 
-def _first_chain(classes: np.ndarray, counts: np.ndarray, share: np.ndarray, states: int, turns: int = 12) -> HiddenChain:
-    """A chain to begin from: states that rarely change, told apart by random
-    shares of a few texts and then fitted to these."""
-    rng = np.random.default_rng(3)
-    owner = np.repeat(rng.integers(0, states, len(counts)), counts)
-    emits = np.stack([np.bincount(classes[owner == s], minlength=len(share)) for s in range(states)], 1).astype(float)
-    moves = np.full((states, states), 0.01) + np.eye(states)
-    chain = _fitted(moves * 1000, emits, share)
-    for _ in range(turns if len(classes) else 0):
-        chain = _fitted(*chain.expected_counts(classes, counts), share)
-    return chain
+def _first_states(classes: np.ndarray, counts: np.ndarray, share: np.ndarray, states: int) -> np.ndarray:
+    """A state for each text by its words alone: the nearest of some random
+    directions, so that texts on like matters or in one language tend to meet."""
+    ways = np.random.default_rng(3).normal(size=(len(share), states))
+    ways -= share @ ways
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return np.stack([np.bincount(owner, way[classes], len(counts)) for way in ways.T], 1).argmax(1)
 
 
 def language_scores(docs: DataFrame, folds: int = 5, held_out: int = 1, states: int = 4, classes: int = 1 << 13,
-                    passes: int = 2, head: int = 1 << 18, first_texts: int = 1000) -> DataFrame:
+                    passes: int = 5, head: int = 1 << 18) -> DataFrame:
     """Score every text by a model learnt from those outside fold ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -140,10 +136,9 @@ def language_scores(docs: DataFrame, folds: int = 5, held_out: int = 1, states:
     frequencies and ``score`` that under the hidden Markov model.  Null texts
     count as empty: they are one end.
 
-    Word counts and all ``passes`` of Baum-Welch cover every training text;
-    ``first_texts`` of them only give the first guess.  The ``head`` most
-    frequent words are broadcast to look up their counts, all others are
-    joined.
+    Word counts, the first guess and all ``passes`` of Baum-Welch cover every
+    training text, in any order.  The ``head`` most frequent words are
+    broadcast to look up their counts, all others are joined.
     """
     texts = docs.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "text")
     training = texts.where(~F.col("held_out")).select("text")
@@ -172,29 +167,39 @@ def language_scores(docs: DataFrame, folds: int = 5, held_out: int = 1, states:
             mass += np.bincount(kind, batch.column("count").to_numpy() + 0.5, classes)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), pa.array(mass)], ["class", "mass"])
 
-    share = np.full(classes, 0.5)
+    # Unknown words have the mass of half an occurrence, spread over all classes.
+    share = np.full(classes, 0.5 / classes)
     for row in counts.mapInArrow(class_mass, "class long, mass double").groupBy("class").agg(F.sum("mass")).collect():
         share[row[0]] += row[1]
     share /= share.sum()
 
-    sample = training.limit(first_texts).toArrow().column("text").combine_chunks()
-    tokens, sizes = text_tokens(sample) if len(sample) else (np.zeros(0, np.uint64), np.zeros(0, int))
-    chain = _first_chain(token_classes(tokens, classes), sizes, share, states)
-    for _ in range(passes):
-        def gathered(batches, chain=chain):
+    def summed(expected) -> HiddenChain:
+        """The chain of the moves and emissions that ``expected`` counts in
+        some texts, added up over all training texts."""
+        def gathered(batches):
             moves, emits = np.zeros((states, states)), np.zeros((classes, states))
             for _, tokens, sizes in slices(batches):
-                more = chain.expected_counts(token_classes(tokens, classes), sizes)
+                more = expected(token_classes(tokens, classes), sizes)
                 moves, emits = moves + more[0], emits + more[1]
             rows = np.vstack([emits, moves])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, np.ascontiguousarray(rows.T))], ["at", *(f"s{i}" for i in range(states))])
 
         schema = ", ".join(["at long", *(f"s{i} double" for i in range(states))])
-        sums = training.mapInArrow(gathered, schema).groupBy("at").agg(*(F.sum(f"s{i}") for i in range(states)))
         rows = np.zeros((classes + states, states))
-        for row in sums.collect():
+        for row in training.mapInArrow(gathered, schema).groupBy("at").agg(*(F.sum(f"s{i}") for i in range(states))).collect():
             rows[row[0]] = row[1:]
-        chain = _fitted(rows[classes:], rows[:classes], share)
+        return _fitted(rows[classes:], rows[:classes], share)
+
+    def dealt(kinds, sizes):
+        state = np.repeat(_first_states(kinds, sizes, share, states), sizes)
+        own = np.bincount(state, minlength=states)
+        emits = np.bincount(kinds * states + state, minlength=classes * states).reshape(classes, states)
+        # States rarely change at first.
+        return np.diag(0.97 * own) + 0.03 / states * own[:, None], emits
+
+    chain = summed(dealt)
+    for _ in range(passes):
+        chain = summed(chain.expected_counts)
 
     common = counts.orderBy(F.desc("count"), "token").limit(head).toArrow()
     order = np.argsort(common.column("token").to_numpy().view(np.uint64))
