@@ -45,6 +45,8 @@ def linked_groups(members: DataFrame, verified: Callable[[DataFrame], DataFrame]
     are split even then (``bucket, item, component``) and returns all alike
     pairs between components; with it, no link is lost.
     """
+    # Both steps read one shuffle, so members are made once.
+    members = members.repartition("bucket")
     shared = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
     placed = staged(members.join(shared, "bucket").select("bucket", "item", F.col("item").alias("component")), "members")
     tried = found = None

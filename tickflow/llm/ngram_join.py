@@ -4,6 +4,8 @@ Two sets of similar size and high Jaccard similarity differ in few elements.
 So the domain of n-gram hashes is cut into more parts than these can touch,
 and the sets agree wholly on some combination of parts.  A signature names
 such a combination and its elements; similar sets share one for certain.
+Sketches of a bit per element then rule out most unlike pairs before any text
+is moved.
 """
 
 from collections.abc import Iterator
@@ -47,6 +49,28 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield grown[np.concatenate(([True], grown[1:] != grown[:-1]))]
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """At least one bit per element, flipped by every element that falls on it.
+    Two sketches differ in no more bits than their sets in elements."""
+    bits = max(64, 1 << (len(elements) - 1).bit_length())
+    return np.packbits(np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch as one of ``size`` bytes, in words of 64 bits."""
+    rows = np.frombuffer(sketch, np.uint64).reshape(-1, size // 8)
+    return np.bitwise_xor.reduce(rows, axis=0)
+
+
+def may_be_similar(left: list[bytes], right: list[bytes], left_sizes: np.ndarray, right_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets on the left can have the similarity ``percent`` with which on
+    the right, by their sketches; no similar pair is ruled out."""
+    size = min(map(len, left + right), default=8)
+    others = np.array([folded(s, size) for s in right]).reshape(-1, size // 8)
+    apart = np.array([np.bitwise_count(others ^ folded(s, size)).sum(axis=1, dtype=np.int64) for s in left]).reshape(len(left), len(right))
+    return apart * (100 + percent) <= (left_sizes[:, None] + right_sizes) * (100 - percent)
+
+
 def _band(size: int) -> tuple[int, int]:
     """Number of the band of a set size, and its largest size."""
     band, high = 0, 1
@@ -112,12 +136,13 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
             sums = [mix(s).sum(dtype=np.uint64) for s in sets], [np.bitwise_xor.reduce(s, initial=np.uint64(0)) for s in sets]
             both = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in sums]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *both], ["doc_id", "n_shingles", "s1", "s2"])
+            sketches = pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *both, sketches], ["doc_id", "n_shingles", "s1", "s2", "sketch"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = staged(texts.mapInArrow(digests, "doc_id long, n_shingles long, s1 long, s2 long"), "digests")
+    rows = staged(texts.mapInArrow(digests, "doc_id long, n_shingles long, s1 long, s2 long, sketch binary"), "digests")
     same = ["n_shingles", "s1", "s2"]
-    firsts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
+    firsts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.any_value("sketch").alias("sketch"))
     firsts = staged(firsts.where("first is not null"), "firsts")
 
     def signed(batches):
@@ -128,9 +153,19 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
 
     # A text stands for its set if its document is the first that has it.
     sole = texts.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    sizes = firsts.select(F.col("first").alias("item"), F.col("n_shingles").alias("size"))
+    sketches = firsts.select(F.col("first").alias("item"), F.col("n_shingles").alias("size"), "sketch")
+    sizes = sketches.drop("sketch")
+
+    def likely(batches):
+        for batch in batches:
+            a, b = (zip(batch.column(f"sketch_{i}").to_pylist(), batch.column(f"size_{i}").to_numpy(), strict=True) for i in "ab")
+            stays = [bool(may_be_similar([x], [y], np.array([n]), np.array([m]), percent)) for (x, n), (y, m) in zip(a, b, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(stays, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sketches.select(F.col("item").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = staged(pairs.mapInArrow(likely, "a long, b long"), "likely")
         # Each least document, with a bounded number of its partners a block.
         blocks = pairs.groupBy("a").count().join(sizes, F.col("a") == F.col("item"))
         blocks = blocks.select("a", F.ceil(F.col("count") * F.col("size") / _BLOCK).alias("blocks"))
@@ -138,6 +173,17 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
         centres = dealt.select("a", "block", F.col("a").alias("item"), F.lit(0).alias("side")).distinct()
         return _compared(texts, centres.union(dealt.select("a", "block", "b", F.lit(1))), ["a", "block"], percent, words)
 
+    def with_partners(table: pa.Table) -> pa.Table:
+        """The members that may be similar to one of another component."""
+        sketch, size, component = table.column("sketch").to_pylist(), table.column("size").to_numpy(), table.column("component").to_numpy()
+        left, right = (np.flatnonzero(np.isin(table.column("side").to_numpy(), (k, 2))) for k in (0, 1))
+        close = may_be_similar([sketch[i] for i in left], [sketch[i] for i in right], size[left], size[right], percent)
+        close &= component[left][:, None] != component[right]
+        stays = np.zeros(len(table), bool)
+        stays[left] |= close.any(axis=1)
+        stays[right] |= close.any(axis=0)
+        return table.drop_columns(["sketch", "size"]).filter(pa.array(stays))
+
     def within(members: DataFrame) -> DataFrame:
         # A bucket is cut into strips of bounded size; every two strips meet.
         members = members.join(sizes, "item")
@@ -147,6 +193,8 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
         members = members.select("bucket", F.least("strip", "other").alias("low"), F.greatest("strip", "other").alias("high"),
                                  "item", F.when(F.col("strip") == F.col("other"), 2).otherwise((F.col("strip") > F.col("other")).cast("int")).alias("side"), "component")
+        members = members.join(sketches, "item").select("bucket", "low", "high", "item", "side", "component", "size", "sketch")
+        members = members.groupBy("bucket", "low", "high").applyInArrow(with_partners, "bucket long, low long, high long, item long, side int, component long")
         return _compared(texts, members, ["bucket", "low", "high"], percent, words)
 
     found = linked_groups(sole.mapInArrow(signed, "bucket long, item long"), verified, rounds=1, within=within)
