@@ -79,6 +79,15 @@ def test_running_counts_go_on(spark, small, tmp_path):
     assert sum(got.values()) == len(rows) and set(got) == set(rows)
 
 
+@pytest.mark.parametrize("job, names", [
+    (live.live_feed_load, ["frame_log", "frame_log_next", "symbols"]),
+])
+def test_streams_go_on_with_datasets_of_several_files(spark, small, tmp_path, job, names):
+    for name in names:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, small))
+
+
 def test_running_counts_over_small_batches(spark, small, tmp_path):
     log = read_topic_log(spark, small)
     order = F.row_number().over(topics.sequences.Window.partitionBy("topic").orderBy("log_ts", "log_partition", "log_offset"))
