@@ -81,6 +81,7 @@ def test_running_counts_go_on(spark, small, tmp_path):
 
 @pytest.mark.parametrize("job, names", [
     (live.live_feed_load, ["frame_log", "frame_log_next", "symbols"]),
+    (live.live_running_counts, ["topic_log", "topic_log_next"]),
 ])
 def test_streams_go_on_with_datasets_of_several_files(spark, small, tmp_path, job, names):
     for name in names:
