@@ -63,6 +63,12 @@ def test_no_single_partition_windows(spark, sf, job):
     assert "SinglePartition" not in physical(job(spark, sf))
 
 
+def test_running_counts_are_sorted_before_they_are_written_out(spark, sf):
+    # Every key has a row for every block, many more than there are records.
+    last = physical(topics.running_symbol_counts(spark, sf)).split("Exchange")[0]
+    assert "Generate explode" in last and not re.search("Sort|Window|Join", last)
+
+
 def test_stored_table_filters_reach_the_scan(spark, sf):
     stored = tables.MarketTables(new_run_dir(spark, "pushdown"))
     tables.load_trade_table(spark, sf, stored)

@@ -130,43 +130,34 @@ def running_totals(counts: DataFrame, group: list, step_col: str, count_col: str
     """Cumulative totals at every step from a group's first step to
     ``last_step``.
 
-    ``counts`` holds sparse (group..., step, count) rows with steps >= 1.
-    The result has one row per group and step from the group's first step to
-    its ``last_step`` (a column over ``counts``), steps without a count
-    carrying the previous total.  Steps are cut into spans of ``span``
-    steps: totals before each span come from a per-span summary, and both
-    the filling and the running sum happen inside one span.
+    ``counts`` holds sparse (group..., step, count) rows, one for a step, with
+    steps >= 1.  The result has one row per group and step from the group's
+    first step to its ``last_step`` (a column over ``counts``), steps without a
+    count carrying the previous total.
+
+    All sorting is done on the sparse rows, in spans of ``span`` steps with
+    totals before each from a per-span summary.  Each row then stands for the
+    steps up to the next one, which are written out last, span by span, so a
+    task holds few of the many rows that it returns.
     """
     s = "_span"
-    sparse = (counts.withColumn(s, F.floor((F.col(step_col) - 1) / F.lit(span)).cast("long"))
-              .withColumn("_last", last_step))
-    per_span = sparse.groupBy(*group, s).agg(F.sum(count_col).alias("_sn"), F.max("_last").alias("_last"))
-    before = Window.partitionBy(*group).orderBy(s).rowsBetween(Window.unboundedPreceding, -1)
-    limits = Window.partitionBy(*group)
-    per_span = (per_span.withColumn("_base", F.coalesce(F.sum("_sn").over(before), F.lit(0)))
-                .withColumn("_next_span", F.lead(s).over(Window.partitionBy(*group).orderBy(s)))
-                .withColumn("_last", F.max("_last").over(limits)))
-    last_span = F.floor((F.col("_last") - 1) / F.lit(span)).cast("long")
-    # Every span from this one up to (not including) the next span with
-    # counts, or through the span of the last step.
-    spans = per_span.select(
-        *group, "_last",
-        F.col(s).alias("_src"),
-        F.col("_base").alias("_src_base"),
-        (F.col("_base") + F.col("_sn")).alias("_src_after"),
-        F.explode(F.sequence(F.col(s), F.coalesce(F.col("_next_span") - 1, last_span))).alias(s))
-    # The span holding counts starts from the total before it; a span
-    # without counts continues from the total after the span that has them.
-    spans = spans.withColumn(
-        "_base", F.when(F.col(s) == F.col("_src"), F.col("_src_base")).otherwise(F.col("_src_after")))
-    first_step = F.col(s) * span + 1
-    end_step = F.least((F.col(s) + 1) * span, F.col("_last"))
-    grid = spans.select(*group, s, "_base",
-                        F.explode(F.sequence(first_step, end_step)).alias(step_col))
-    grid_counts = grid.join(sparse.select(*group, s, step_col, count_col), [*group, s, step_col], "left")
-    within = Window.partitionBy(*group, s).orderBy(step_col).rowsBetween(Window.unboundedPreceding, 0)
-    totals = grid_counts.withColumn(
-        "total", F.col("_base") + F.coalesce(F.sum(count_col).over(within), F.lit(0)))
+    number = lambda col: F.floor((F.col(col) - 1) / F.lit(span)).cast("long")
+    sparse = counts.select(*group, F.col(step_col).cast("long").alias("_from"), F.col(count_col).alias("_n"),
+                           last_step.alias("_last")).withColumn(s, number("_from"))
+    whole = Window.partitionBy(*group)
+    per_span = (sparse.groupBy(*group, s).agg(F.sum("_n").alias("_sn"), F.min("_from").alias("_first"), F.max("_last").alias("_last"))
+                .withColumn("_base", F.coalesce(F.sum("_sn").over(whole.orderBy(s).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("_later", F.lead("_first").over(whole.orderBy(s)))
+                .withColumn("_last", F.max("_last").over(whole)))
+    inside = Window.partitionBy(*group, s).orderBy("_from")
+    runs = (sparse.drop("_last").join(per_span.select(*group, s, "_base", "_later", "_last"), [*group, s])
+            .withColumn("total", F.col("_base") + F.sum("_n").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_next", F.coalesce(F.lead("_from").over(inside), "_later"))
+            .withColumn("_to", F.least(F.col("_next") - 1, "_last")))
     # Steps before a group's first count have no row.
-    totals = totals.where(F.col("total") > 0)
-    return totals.select(*group, step_col, "total")
+    runs = runs.where((F.col("_from") <= F.col("_to")) & (F.col("total") > 0))
+    pieces = runs.select(*group, "total", "_from", "_to", F.explode(F.sequence(number("_from"), number("_to"))).alias(s))
+    # Few bytes but many rows to come: a fixed count keeps them spread.
+    pieces = pieces.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, s)
+    steps = F.sequence(F.greatest("_from", F.col(s) * span + 1), F.least("_to", (F.col(s) + 1) * span))
+    return pieces.select(*group, F.explode(steps).alias(step_col), "total")

@@ -42,6 +42,8 @@ def running_key_counts(log: DataFrame, every: int = 50, before: DataFrame = None
         earlier = before.groupBy("topic").agg(F.sum("records").alias("_before"))
         totals = totals.join(earlier, "topic", "left").fillna(0, ["_before"])
     totals = totals.withColumn("_blocks", F.floor((F.col("_before") + F.col("_records")) / F.lit(every)).cast("long"))
+    # A row per topic: sent to all tasks, so that a topic's records stay spread.
+    totals = F.broadcast(totals)
     rows = numbered.join(totals, "topic").select(
         "topic", "key", "_blocks", F.lit(1).alias("c"), (F.floor((F.col("_before") + F.col("n") - 1) / F.lit(every)) + 1).alias("block"))
     if before is not None:
