@@ -113,6 +113,8 @@ def update_running_counts(spark: SparkSession, run: str, batch: DataFrame, batch
     if storage.notes(spark, seen).get("batch", -1) >= batch_id:
         return
     before = storage.read_table(spark, seen, schemas.KEY_COUNTS_TABLE)
+    # Topics are few: with a file open for each, the many counts need no sort.
+    batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "8")
     blocks = running_key_counts(batch, every, before)
     storage.replace_batch(spark, blocks, emitted, schemas.RUNNING_COUNTS_TABLE, "topic", str(batch_id))
     totals = before.unionByName(key_counts(batch)).groupBy("topic", "key").agg(F.sum("records").alias("records"))
